@@ -5,18 +5,22 @@ names.  They are written independently of the Spark code and serve as its
 test: both must agree row for row.
 """
 
-# The strictly typed log: a canonical day of a real date, a canonical UTC
-# instant of a real date and time; anything else becomes NULL.
-TYPED_LOG_CTE = r"""typed AS (
+def typed_log_cte(source: str = "order_events", name: str = "typed") -> str:
+    """The strictly typed log of ``source``: a canonical day of a real date, a
+    canonical UTC instant of a real date and time; anything else becomes NULL."""
+    return rf"""{name} AS (
     SELECT event_id, order_id, customer_id, status, amount,
-           CASE WHEN regexp_full_match(business_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           CASE WHEN regexp_full_match(business_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                 THEN CAST(try_strptime(business_date, '%Y-%m-%d') AS DATE) END AS business_date,
-           CASE WHEN regexp_full_match(ingested_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+           CASE WHEN regexp_full_match(ingested_at, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?')
                 THEN try_strptime(replace(ingested_at, 'T', ' '), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f']) END AS ingested_at,
            source_file
-    FROM order_events
+    FROM {source}
 )"""
 
+
+TYPED_LOG_CTE = typed_log_cte()
+
 # Exact money total of a group: six-place decimals summed, rounded half-up to cents.
 EXACT_TOTAL = "COALESCE(CAST(round(sum(CAST(amount AS DECIMAL(28,6))), 2) AS DOUBLE), 0.0)"
 
