@@ -27,6 +27,22 @@ SUMMARY_TABLE_DDL = """CREATE TABLE {table} (
     PRIMARY KEY (business_date, status)
 )"""
 
+# For databases that compare text with PAD SPACE semantics (Derby, several
+# others), 'paid' and 'paid ' are equal, so the key also holds the length:
+# statuses are grouped byte for byte and must stay distinct keys.
+PAD_SPACE_SUMMARY_TABLE_DDL = """CREATE TABLE {table} (
+    business_date DATE NOT NULL,
+    status VARCHAR(1024) NOT NULL,
+    orders_count BIGINT NOT NULL,
+    customers_count BIGINT NOT NULL,
+    total_amount DOUBLE PRECISION NOT NULL,
+    max_ingested_at TIMESTAMP,
+    processed_for_date DATE NOT NULL,
+    processed_at TIMESTAMP NOT NULL,
+    status_length INTEGER GENERATED ALWAYS AS (LENGTH(status)),
+    PRIMARY KEY (business_date, status, status_length)
+)"""
+
 # Column types for tables Spark creates (strings as bounded text, not CLOB).
 SUMMARY_COLUMN_TYPES = "status VARCHAR(1024)"
 
@@ -51,13 +67,20 @@ def table_exists(conn, table: str) -> bool:
     return False
 
 
-def ensure_summary_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+def ensure_summary_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    pad_space: bool = False,
+) -> None:
     """Create the summary table with its key when it does not exist."""
+    ddl = PAD_SPACE_SUMMARY_TABLE_DDL if pad_space else SUMMARY_TABLE_DDL
     conn = connect(spark, url, properties)
     try:
         if not table_exists(conn, table):
             stmt = conn.createStatement()
-            stmt.executeUpdate(SUMMARY_TABLE_DDL.format(table=table))
+            stmt.executeUpdate(ddl.format(table=table))
             stmt.close()
     finally:
         conn.close()
@@ -76,17 +99,21 @@ def replace_jdbc_window(
     table: str,
     window: ProcessingWindow,
     properties: dict[str, str] | None = None,
+    pad_space: bool = False,
 ) -> None:
     """Restate ``window`` in ``table``: delete the window and insert ``fresh`` atomically.
 
     New rows outside the window or with a repeated key are rejected before
-    anything is written.  The table is created with its key when missing.
+    anything is written.  The table is created with its key when missing
+    (``pad_space`` for databases that ignore trailing spaces in comparisons).
     """
     validate_replacement(fresh, window)
-    ensure_summary_table(spark, url, table, properties)
+    ensure_summary_table(spark, url, table, properties, pad_space)
     stage = f"{table}_STAGE_{uuid.uuid4().hex[:10]}".upper()
     write_table(fresh.select(*SUMMARY_COLUMNS), url, stage, "overwrite", properties)
     cols = ", ".join(SUMMARY_COLUMNS)
+    # Spark creates the staging table with quoted (case-kept) column names
+    staged_cols = ", ".join(f'"{c}"' for c in SUMMARY_COLUMNS)
     conn = connect(spark, url, properties)
     try:
         conn.setAutoCommit(False)
@@ -94,7 +121,7 @@ def replace_jdbc_window(
         stmt.executeUpdate(
             f"DELETE FROM {table} WHERE business_date BETWEEN {{d '{window.start_iso()}'}} AND {{d '{window.end_iso()}'}}"
         )
-        stmt.executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {stage}")
+        stmt.executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {staged_cols} FROM {stage}")
         conn.commit()
         stmt.executeUpdate(f"DROP TABLE {stage}")
         conn.commit()
@@ -107,4 +134,7 @@ def replace_jdbc_window(
 
 
 def read_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
-    return spark.read.jdbc(url, table, properties=dict(properties or {}))
+    """The summary table with its columns named as in the summary schema."""
+    df = spark.read.jdbc(url, table, properties=dict(properties or {}))
+    by_lower = {c.lower(): c for c in df.columns}
+    return df.select(*[df[by_lower[c]].alias(c) for c in SUMMARY_COLUMNS])
