@@ -5,6 +5,22 @@ names.  They are written independently of the Spark code and serve as its
 test: both must agree row for row.
 """
 
+def typed_day_sql(text: str) -> str:
+    """A canonical ``YYYY-MM-DD`` text of a real day as a DATE, else NULL."""
+    return (
+        f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN CAST(try_strptime({text}, '%Y-%m-%d') AS DATE) END"
+    )
+
+
+def typed_instant_sql(text: str) -> str:
+    """A canonical UTC instant text of a real date and time as a TIMESTAMP, else NULL."""
+    return (
+        f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?') "
+        f"THEN try_strptime(replace({text}, 'T', ' '), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f']) END"
+    )
+
+
 def typed_log_cte(source: str = "order_events", name: str = "typed") -> str:
     """The strictly typed log of ``source``: a canonical day of a real date, a
     canonical UTC instant of a real date and time; anything else becomes NULL."""

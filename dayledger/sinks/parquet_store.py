@@ -42,7 +42,8 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*SUMMARY_COLUMNS)
 
 
-def _swap_days(spark: SparkSession, staged_root: str, target: str, folders: list[str]) -> None:
+def swap_day_folders(spark: SparkSession, staged_root: str, target: str, folders: list[str]) -> None:
+    """Move each named day folder of ``staged_root`` into ``target`` (a missing one empties the day)."""
     fs = FileSystem(spark, target)
     if not fs.exists(target):
         fs.mkdirs(target)
@@ -66,7 +67,7 @@ def replace_parquet_window(spark: SparkSession, fresh: DataFrame, target: str, w
     validate_replacement(fresh, window)
     staged = f"{target}.staging-{uuid.uuid4().hex[:12]}"
     write_partitioned(fresh, staged)
-    _swap_days(spark, staged, target, [day_folder(d) for d in window.days()])
+    swap_day_folders(spark, staged, target, [day_folder(d) for d in window.days()])
 
 
 def compact(spark: SparkSession, target: str) -> None:
@@ -79,7 +80,7 @@ def compact(spark: SparkSession, target: str) -> None:
     folders = [d for d in FileSystem(spark, target).list_dirs(target) if d.startswith(f"{DAY}=")]
     staged = f"{target}.staging-{uuid.uuid4().hex[:12]}"
     write_partitioned(read_partitioned(spark, target), staged)
-    _swap_days(spark, staged, target, folders)
+    swap_day_folders(spark, staged, target, folders)
 
 
 def file_counts(spark: SparkSession, target: str) -> dict[str, int]:
