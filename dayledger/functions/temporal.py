@@ -29,18 +29,23 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_day(text: Column | str) -> Column:
-    """``YYYY-MM-DD`` text of a real day to a date; anything else to null."""
+    """``YYYY-MM-DD`` text of a real day to a date; anything else to null.
+
+    The pattern admits only the canonical form; the cast (Spark's own date
+    parser, far cheaper than a formatter) then rejects impossible days.
+    """
     t = _col(text)
-    return F.when(t.rlike(DAY_PATTERN), F.try_to_date(t, "yyyy-MM-dd")).cast(T.DateType())
+    return F.when(t.rlike(DAY_PATTERN), t.try_cast(T.DateType()))
 
 
 def parse_instant(text: Column | str) -> Column:
-    """Canonical ingestion text to a timestamp (session zone, UTC); else null."""
+    """Canonical ingestion text to a timestamp (session zone, UTC); else null.
+
+    The pattern admits only the canonical forms; the cast rejects impossible
+    dates and times (``24:00:00``, ``23:59:60``, February 30th).
+    """
     t = _col(text)
-    return F.when(
-        t.rlike(INSTANT_PATTERN),
-        F.try_to_timestamp(F.translate(t, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")),
-    ).cast(T.TimestampType())
+    return F.when(t.rlike(INSTANT_PATTERN), F.translate(t, "T", " ").try_cast(T.TimestampType()))
 
 
 def as_day(text: Column | str, data_type: T.DataType) -> Column:

@@ -9,7 +9,7 @@ from dayledger.operators import deliveries as ops
 from dayledger.operators.typing import typed_log
 from dayledger.plans.sql_common import latest_cte, typed_log_cte
 from dayledger.plans.views import latest_order_state
-from dayledger.session import ensure_utc
+from dayledger.session import ensure_utc, write_once
 from dayledger.sources.tables import read_deliveries, read_event_log
 
 
@@ -40,7 +40,7 @@ def merge_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     incoming = ops.typed_new_rows(
         ops.new_events(read_deliveries(spark, tables_dir), read_event_log(spark, tables_dir))
     )
-    return ops.merge_latest(state, incoming)
+    return ops.merge_latest(state, write_once(spark, incoming, "merge-incoming"))
 
 
 def appended_log(spark: SparkSession, tables_dir: str) -> DataFrame:

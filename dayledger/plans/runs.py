@@ -11,7 +11,7 @@ from dayledger.plans import defaults
 from dayledger.plans.sql_common import EXACT_TOTAL, TYPED_LOG_CTE
 from dayledger.plans.views import typed_events
 from dayledger.session import ensure_utc
-from dayledger.sources.tables import read_published, read_table
+from dayledger.sources.tables import read_event_log, read_published, read_table
 
 
 def resolve_run_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def replay_run_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published summary after every valid requested run, in queue order."""
     ensure_utc(spark)
     return ops.replay(
-        typed_events(spark, tables_dir), read_published(spark, tables_dir), read_table(spark, tables_dir, "run_requests")
+        read_event_log(spark, tables_dir), read_published(spark, tables_dir), read_table(spark, tables_dir, "run_requests")
     )
 
 

@@ -52,3 +52,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
     return f"{shared_dir(spark)}/dayledger/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def write_once(spark: SparkSession, df, label: str):
+    """Write ``df`` to a fresh folder under the shared folder and read it back.
+
+    Later steps then read the written rows instead of recomputing the plan
+    (and a lost executor does not send them back to the sources).
+    """
+    path = new_work_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
