@@ -16,7 +16,7 @@ from dayledger.operators.typing import stored_prefilter, typed_log
 from dayledger.plans import defaults
 from dayledger.plans.sql_common import EXACT_TOTAL, TYPED_LOG_CTE, latest_cte, summary_select
 from dayledger.plans.views import daily_summary_as_of, latest_order_state, typed_events
-from dayledger.session import ensure_utc
+from dayledger.session import ensure_utc, write_once
 from dayledger.sources.tables import read_event_log, read_published
 
 
@@ -76,7 +76,9 @@ def summary_diff_between_runs(
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each status follows another within an order and day."""
-    return profiles.status_transitions(typed_events(spark, tables_dir))
+    return profiles.status_transitions(
+        typed_events(spark, tables_dir), lambda df: write_once(spark, df, "transitions")
+    )
 
 
 def cross_day_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -220,3 +220,29 @@ def test_process_date_parsing():
     assert parse_process_date("2026-03-16") == dt.date(2026, 3, 16)
     with pytest.raises(ValueError):
         parse_process_date("2026-3-16")
+
+
+def test_transitions_of_a_hot_order_split_over_tasks(spark):
+    """One order holds most events (made up); its pairs must survive the split."""
+    from collections import Counter
+
+    from dayledger.operators.profiles import status_transitions
+
+    statuses = ["pending", "paid", "shipped", "paid", "paid", "refunded"]
+    rows = [
+        row(i, 42, "2026-03-15", f"2026-03-15 {i // 3600 % 24:02d}:{i // 60 % 60:02d}:{i % 60:02d}", statuses[i % 6])
+        for i in range(6000)
+    ]
+    rows += [row(10_000 + i, 1000 + i % 50, "2026-03-16", "2026-03-16 01:00:00", statuses[i % 4]) for i in range(400)]
+    df = log(spark, rows)
+    got = {(r.from_status, r.to_status): r.transitions for r in status_transitions(df).collect()}
+    ordered = sorted(
+        ((r[1], r[5], r[6], r[0], r[3]) for r in rows),
+        key=lambda t: (t[0], t[1], t[2], t[3]),
+    )
+    want = Counter()
+    for a, b in zip(ordered, ordered[1:]):
+        if (a[0], a[1]) == (b[0], b[1]):
+            want[(a[4], b[4])] += 1
+    assert got == dict(want)
+    assert df.repartitionByRange(8, "order_id", "business_date", "ingested_at", "event_id").rdd.getNumPartitions() > 1
