@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from dayledger.operators import runs as ops
+from dayledger.operators.typing import stored_prefilter, typed_log
 from dayledger.plans import defaults
 from dayledger.plans.sql_common import EXACT_TOTAL, TYPED_LOG_CTE
-from dayledger.plans.views import typed_events
 from dayledger.session import ensure_utc
 from dayledger.sources.tables import read_event_log, read_published, read_table
 
@@ -36,7 +36,13 @@ def backfill_range(
 ) -> DataFrame:
     """The published summary after daily runs ``first..last``, computed in one pass."""
     ensure_utc(spark)
-    return ops.backfill(typed_events(spark, tables_dir), read_published(spark, tables_dir), first, last, lookback_days)
+    raw = stored_prefilter(
+        read_event_log(spark, tables_dir),
+        first_day=first - dt.timedelta(days=lookback_days),
+        last_day=last,
+        arrived_before=last + dt.timedelta(days=1),
+    )
+    return ops.backfill(typed_log(raw), read_published(spark, tables_dir), first, last, lookback_days)
 
 
 # DuckDB statements of what the functions above return.
