@@ -74,9 +74,16 @@ def ids_in_log(log: DataFrame, ids: DataFrame, max_broadcast_rows: int = BROADCA
     return stored.join(lookup, "event_id", "left_semi").distinct()
 
 
-def new_events(deliveries: DataFrame, log: DataFrame) -> DataFrame:
-    """Complete delivered events whose id the log lacks, one row per id."""
+def new_events(deliveries: DataFrame, log: DataFrame, write_once=None) -> DataFrame:
+    """Complete delivered events whose id the log lacks, one row per id.
+
+    ``write_once`` (a function writing a DataFrame to the shared folder and
+    reading it back) lets the candidate rows be computed once for the size
+    check, the id range and the lookup.
+    """
     candidates = first_delivery_per_event(complete_rows(deliveries))
+    if write_once is not None:
+        candidates = write_once(candidates)
     known = ids_in_log(log, candidates)
     return candidates.join(known, "event_id", "left_anti").select(*EVENT_COLUMNS)
 

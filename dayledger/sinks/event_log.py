@@ -58,9 +58,9 @@ def append_new(spark: SparkSession, path: str, deliveries: DataFrame) -> int:
     shared folder once (so the count and the append see the same rows), then
     appended.
     """
-    from dayledger.session import new_work_dir
+    from dayledger.session import new_work_dir, write_once
 
-    fresh = new_events(deliveries, read_log(spark, path))
+    fresh = new_events(deliveries, read_log(spark, path), lambda df: write_once(spark, df, "log-candidates"))
     staged = new_work_dir(spark, "log-append")
     fresh.write.mode("overwrite").parquet(staged)
     rows = spark.read.schema(STORED_EVENT_SCHEMA).parquet(staged)
