@@ -415,3 +415,39 @@ __all__ = [
     "summary_revisions",
     "top_customers",
 ]
+
+
+def reconcile_published(published: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Published rows against the same days recomputed as of each day's last run.
+
+    ``fresh`` holds, for every published business date, the summary as the
+    log knows it at the end of that day's latest ``processed_for_date``.
+    Rows that agree are dropped; ``change`` says whether a row exists only in
+    the published table (``missing``), only in the recomputation (``new``), or
+    in both with other measures (``changed``).
+    """
+    key = ["business_date", "status"]
+    measures = ["orders_count", "customers_count", "total_amount", "max_ingested_at"]
+    a = published.select(
+        *key, F.lit(True).alias("_pub"), "processed_for_date", *[F.col(m).alias(f"published_{m}") for m in measures]
+    )
+    b = fresh.select(
+        *key,
+        F.lit(True).alias("_new"),
+        F.col("processed_for_date").alias("_pfd"),
+        *[F.col(m).alias(f"recomputed_{m}") for m in measures],
+    )
+    joined = a.join(b, key, "full")
+    differs = F.lit(False)
+    for m in measures:
+        differs = differs | ~F.col(f"published_{m}").eqNullSafe(F.col(f"recomputed_{m}"))
+    change = F.when(F.col("_new").isNull(), "missing").when(F.col("_pub").isNull(), "new").otherwise("changed")
+    return joined.where(differs).select(
+        *key,
+        F.coalesce("processed_for_date", "_pfd").alias("processed_for_date"),
+        change.alias("change"),
+        "published_orders_count",
+        "recomputed_orders_count",
+        "published_total_amount",
+        "recomputed_total_amount",
+    )

@@ -159,6 +159,23 @@ def quarantined_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def summary_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published rows that a recomputation as of each day's last run does not reproduce.
+
+    Each published business date is recomputed from the log as it stood at
+    the end of the day's latest ``processed_for_date`` (one scan, one
+    shuffle, one aggregation for all days), so any difference points at
+    events that changed after the run or at a publishing fault.
+    """
+    from dayledger.operators.runs import summary_at_planned_cutoffs
+
+    ensure_utc(spark)
+    published = read_published(spark, tables_dir)
+    plan = published.groupBy("business_date").agg(F.max("processed_for_date").alias("process_date"))
+    fresh = summary_at_planned_cutoffs(typed_events(spark, tables_dir), plan)
+    return profiles.reconcile_published(published, fresh)
+
+
 # DuckDB statements of what the reports above return for their default parameters.
 
 _DATED = "(SELECT * FROM typed WHERE business_date IS NOT NULL AND ingested_at IS NOT NULL)"
@@ -326,3 +343,27 @@ r AS (
     FROM order_events o JOIN typed t ON t.event_id = o.event_id
 )
 SELECT * FROM r WHERE reason IS NOT NULL"""
+
+SUMMARY_RECONCILIATION_SQL = f"""WITH {TYPED_LOG_CTE},
+plan AS (SELECT business_date, max(processed_for_date) AS process_date FROM published_summary GROUP BY 1),
+known AS (
+    SELECT t.*, p.process_date AS pfd FROM typed t JOIN plan p ON p.business_date = t.business_date
+    WHERE t.ingested_at < CAST(p.process_date + 1 AS TIMESTAMP)
+),
+{latest_cte("known")},
+fresh AS (
+    SELECT business_date, status, count(DISTINCT order_id) AS orders_count,
+           count(DISTINCT customer_id) AS customers_count, {EXACT_TOTAL} AS total_amount,
+           max(ingested_at) AS max_ingested_at, pfd
+    FROM latest GROUP BY business_date, status, pfd
+)
+SELECT coalesce(p.business_date, f.business_date) AS business_date, coalesce(p.status, f.status) AS status,
+       coalesce(p.processed_for_date, f.pfd) AS processed_for_date,
+       CASE WHEN f.status IS NULL THEN 'missing' WHEN p.status IS NULL THEN 'new' ELSE 'changed' END AS change,
+       p.orders_count AS published_orders_count, f.orders_count AS recomputed_orders_count,
+       p.total_amount AS published_total_amount, f.total_amount AS recomputed_total_amount
+FROM published_summary p FULL OUTER JOIN fresh f ON p.business_date = f.business_date AND p.status = f.status
+WHERE p.orders_count IS DISTINCT FROM f.orders_count
+   OR p.customers_count IS DISTINCT FROM f.customers_count
+   OR p.total_amount IS DISTINCT FROM f.total_amount
+   OR timezone('UTC', p.max_ingested_at) IS DISTINCT FROM f.max_ingested_at"""

@@ -26,6 +26,7 @@ NAMES = [
     "duplicate_retry_stats",
     "data_quality_metrics",
     "quarantined_events",
+    "summary_reconciliation",
 ]
 
 
