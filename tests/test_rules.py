@@ -246,3 +246,12 @@ def test_transitions_of_a_hot_order_split_over_tasks(spark):
             want[(a[4], b[4])] += 1
     assert got == dict(want)
     assert df.repartitionByRange(8, "order_id", "business_date", "ingested_at", "event_id").rdd.getNumPartitions() > 1
+
+
+def test_event_later_than_the_lookback_is_missed_by_daily_runs_but_not_by_a_longer_one(spark):
+    rows = [row(1, 1, "2026-03-10", "2026-03-10 08:00:00"), row(2, 2, "2026-03-10", "2026-03-13 08:00:00")]
+    daily = [run(spark, rows, f"2026-03-{d:02d}", 2) for d in range(10, 14)]
+    seen_by_daily = max(r.orders_count for df in daily for r in df.where("business_date = '2026-03-10'").collect())
+    assert seen_by_daily == 1
+    longer = run(spark, rows, "2026-03-13", 3).where("business_date = '2026-03-10'").first()
+    assert longer.orders_count == 2
