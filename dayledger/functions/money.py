@@ -16,9 +16,13 @@ EXACT_AMOUNT = T.DecimalType(28, 6)
 
 
 def six_places(amount: Column | str) -> Column:
-    """An amount as an exact decimal with six places (half-up)."""
+    """An amount as an exact decimal with six places (half-up).
+
+    A value no decimal can hold (NaN, infinity, beyond 22 integer digits)
+    becomes null instead of failing the whole job.
+    """
     c = F.col(amount) if isinstance(amount, str) else amount
-    return c.cast(EXACT_AMOUNT)
+    return c.try_cast(EXACT_AMOUNT)
 
 
 def exact_total(amount: Column | str, empty_as_zero: bool = True) -> Column:

@@ -101,7 +101,7 @@ def arrival_curve(typed: DataFrame, as_of_day: Column, horizon_days: int) -> Dat
     counts = settled.groupBy(F.least(late, F.lit(horizon_days + 1)).alias("k")).agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(_whole())
     upto = F.sum("n").over(_running("k"))
-    curve = counts.select("k", (upto / total).alias("share"))
+    curve = counts.select("k", F.try_divide(upto, total).alias("share"))
     return curve.where(F.col("k") <= horizon_days)
 
 
@@ -137,7 +137,7 @@ def day_completeness_forecast(typed: DataFrame, as_of_day, horizon_days: int = 3
         .withColumn("days_observed", F.datediff(day, F.col("business_date")))
     )
     joined = recent.join(F.broadcast(curve), recent["days_observed"] == curve["k"], "left")
-    forecast = F.col("observed_events") / F.col("share")
+    forecast = F.try_divide(F.col("observed_events"), F.col("share"))
     return joined.select(
         "business_date",
         F.col("days_observed").cast(T.IntegerType()).alias("days_observed"),

@@ -59,7 +59,7 @@ def lookback_coverage(typed: DataFrame, max_lookback: int = 14) -> DataFrame:
         F.col("lookback_days").cast(T.IntegerType()).alias("lookback_days"),
         F.col("covered").cast(T.LongType()).alias("covered"),
         F.col("total").cast(T.LongType()).alias("total"),
-        (F.col("covered") / F.col("total")).cast(T.DoubleType()).alias("share"),
+        F.try_divide(F.col("covered"), F.col("total")).cast(T.DoubleType()).alias("share"),
     )
 
 
