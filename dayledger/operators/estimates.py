@@ -132,6 +132,7 @@ def day_completeness_forecast(typed: DataFrame, as_of_day, horizon_days: int = 3
         .agg(F.count(F.lit(1)).alias("observed_events"))
         .withColumn("days_observed", F.datediff(day, F.col("business_date")))
     )
+    # the curve has at most horizon_days + 1 rows, whatever the log's size
     joined = recent.join(F.broadcast(curve), recent["days_observed"] == curve["k"], "left")
     forecast = F.try_divide(F.col("observed_events"), F.col("share"))
     return joined.select(
