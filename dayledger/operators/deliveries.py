@@ -41,10 +41,7 @@ DELIVERY_PREFERENCE = (
 
 def complete_rows(deliveries: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Delivered rows with every event column present."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return deliveries.where(cond)
+    return deliveries.where(_all_present(columns))
 
 
 def first_delivery_per_event(complete: DataFrame) -> DataFrame:
