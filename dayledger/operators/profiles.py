@@ -1,10 +1,12 @@
 """Reports over the typed log: lateness, coverage, revisions, quality, activity.
 
-Every report is one or two aggregations over the typed log.  Where a report
-needs a per-row flag that depends on other rows (a re-send of earlier content,
-the previous status of an order), it is computed by an aggregation joined back
-on its key rather than a window over a possibly hot key: with adaptive
-execution a skewed join partition is split, a window partition is not.
+Every report is one or two aggregations over the typed log, combined
+map-side before the shuffle.  Where a report needs a per-row flag that depends
+on other rows, it avoids a window over a possibly hot key: a re-send of
+earlier content is found by an aggregation joined back on the content (with
+adaptive execution a skewed join partition is split, a window partition is
+not), and the previous status of an order comes from a range-partitioned sort
+that spreads even one huge order over many tasks.
 """
 
 from __future__ import annotations
