@@ -255,3 +255,13 @@ def test_event_later_than_the_lookback_is_missed_by_daily_runs_but_not_by_a_long
     assert seen_by_daily == 1
     longer = run(spark, rows, "2026-03-13", 3).where("business_date = '2026-03-10'").first()
     assert longer.orders_count == 2
+
+
+def test_latest_event_of_a_hot_key_across_many_tasks(spark):
+    """One order and day holds a third of the rows (made up), spread over tasks."""
+    hot = [row(i, 7, "2026-03-15", f"2026-03-15 {i % 24:02d}:00:00", "paid" if i % 2 else "pending") for i in range(3000)]
+    rest = [row(10_000 + i, 100 + i, "2026-03-15", "2026-03-15 01:00:00") for i in range(6000)]
+    df = log(spark, hot + rest).repartition(12)
+    got = {r.order_id: r.event_id for r in latest_per_key(df).collect()}
+    want_hot = max(hot, key=lambda r: (r[6], r[0]))[0]
+    assert got[7] == want_hot and len(got) == 6001
