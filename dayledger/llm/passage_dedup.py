@@ -70,7 +70,7 @@ def first_seen(shard: pa.Table, width: int) -> pa.RecordBatch:
 
 def seen_before(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``row_key`` and the word runs of every document that hold windows of earlier documents."""
-    return repeated_runs(docs, Unit(word_codes, width, 8, 64), first_seen, "min(rank) < max(rank)", "u8", room=6 << 20)
+    return repeated_runs(docs, Unit(word_codes, width, 8, 64), first_seen, "min(rank) < max(rank)", room=6 << 20)
 
 
 def without_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:

@@ -39,8 +39,18 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def least_grams(grams: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least of every ``width`` consecutive hashes and where it first stands."""
+    place = np.uint64((1 << max(22, int(len(grams)).bit_length())) - 1)
+    least = sliding_minimum(grams & ~place | np.arange(len(grams), dtype=np.uint64), width) & place
+    return grams[least.astype(np.int64)], least
+
+
 def segments_of(docs: DataFrame, unit: Unit) -> DataFrame:
-    """``row_key, rank, anchor, content, start, windows`` of every segment; ``rank`` orders documents, null ids last."""
+    """One row per segment; ``rank`` orders documents, null ids last.
+
+    ``again`` marks segments in which the anchor returns, so that their own windows may repeat.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,11 +62,13 @@ def segments_of(docs: DataFrame, unit: Unit) -> DataFrame:
                 inside = np.flatnonzero(windows_inside(first, unit.width, len(codes))[:n])
                 if not len(inside):
                     continue
-                anchors = sliding_minimum(rolling.windows(unit.gram), unit.width - unit.gram + 1)[inside]
+                anchors, places = least_grams(rolling.windows(unit.gram), unit.width - unit.gram + 1)
+                anchors, places = anchors[inside], places[inside]
                 new = np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (np.diff(inside) > 1)])
                 run_start = np.maximum.accumulate(np.where(new, np.arange(len(inside)), 0))
                 cuts = np.flatnonzero(new | ((np.arange(len(inside)) - run_start) % unit.max_windows == 0))
                 starts, windows = inside[cuts], np.diff(np.append(cuts, len(inside)))
+                again = places[cuts] != places[np.append(cuts[1:], len(inside)) - 1]
                 content = rolling.slices(starts, starts + windows + unit.width - 1)
                 document = np.searchsorted(first, starts, "right") - 1
                 yield pa.record_batch(
@@ -67,15 +79,16 @@ def segments_of(docs: DataFrame, unit: Unit) -> DataFrame:
                         pa.array(content.view(np.int64)),
                         pa.array((starts - first[document]).astype(np.int32)),
                         pa.array(windows.astype(np.int32)),
+                        pa.array(again),
                     ],
-                    ["row_key", "rank", "anchor", "content", "start", "windows"],
+                    ["row_key", "rank", "anchor", "content", "start", "windows", "again"],
                 )
 
     texts = docs.select(row_key().alias("row_key"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("rank"), "text")
-    return texts.mapInArrow(run, "row_key long, rank long, anchor long, content long, start int, windows int")
+    return texts.mapInArrow(run, "row_key long, rank long, anchor long, content long, start int, windows int, again boolean")
 
 
-def codes_of(docs: DataFrame, contents: DataFrame, unit: Unit, dtype: str) -> DataFrame:
+def codes_of(docs: DataFrame, contents: DataFrame, unit: Unit) -> DataFrame:
     """The elements of every distinct content, read from the document that stands for it.
 
     ``contents`` has ``anchor, content, row_key, start, windows`` and any columns of longs to carry along.
@@ -96,8 +109,7 @@ def codes_of(docs: DataFrame, contents: DataFrame, unit: Unit, dtype: str) -> Da
                     continue
                 document = np.repeat(np.arange(len(block)), np.diff(edges[block.first : block.first + len(block) + 1]))
                 begin = starts[low:high] + first[document]
-                data = codes.astype(dtype)
-                own = [data[a : a + n].tobytes() for a, n in zip(begin.tolist(), lengths[low:high].tolist(), strict=True)]
+                own = [codes[a : a + n].tobytes() for a, n in zip(begin.tolist(), lengths[low:high].tolist(), strict=True)]
                 rows = [fields.field(c)[int(low) : int(high)] for c in extra]
                 yield pa.record_batch([*rows, pa.array(own, pa.binary())], [*extra, "codes"])
 
@@ -147,7 +159,7 @@ def run_columns(shard: pa.Table, starts: np.ndarray, firsts: np.ndarray) -> pa.R
 
 
 def repeated_runs(
-    docs: DataFrame, unit: Unit, search: Callable[[pa.Table, int], pa.RecordBatch], shared: str, dtype: str, room: int
+    docs: DataFrame, unit: Unit, search: Callable[[pa.Table, int], pa.RecordBatch], shared: str, room: int
 ) -> DataFrame:
     """``row_key`` and ``runs``: where each document repeats what a document of lower rank has.
 
@@ -164,7 +176,7 @@ def repeated_runs(
         F.count("*").alias("total"),
         F.min(F.struct("row_key", "start", "windows")).alias("sample"),
     )
-    codes = codes_of(docs, contents.select("anchor", "content", "first_rank", "total", "sample.*"), unit, dtype)
+    codes = codes_of(docs, contents.select("anchor", "content", "first_rank", "total", "sample.*"), unit)
     schema = "anchor long, content long, found array<struct<begin: int, end: int, first: long>>"
     found = by_anchor(codes, partial(search, width=unit.width), schema, room)
     seen = segments.join(found, ["anchor", "content"]).select("row_key", "rank", "start", F.explode("found").alias("run"))

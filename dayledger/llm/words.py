@@ -44,9 +44,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class RollingHash:
-    """Hashes of any slices of one sequence, from running sums of ``codes[i] * BASE**i``."""
+    """Hashes of any slices of a sequence of bytes or 64-bit hashes, from running sums of ``codes[i] * BASE**i``."""
 
     def __init__(self, codes: np.ndarray):
+        codes = BYTE_CODES[codes] if codes.dtype == np.uint8 else codes
         self.sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * powers(BASE, len(codes)), out=self.sums[1:])
 
@@ -109,8 +110,7 @@ def split_words(block: Block, lower: bool = False) -> Words:
     edge[bounds] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
-    codes = BYTE_CODES[ASCII_LOWER] if lower else BYTE_CODES
-    hashes = RollingHash(codes[data]).slices(starts, ends)
+    hashes = RollingHash(ASCII_LOWER[data] if lower else data).slices(starts, ends)
     return Words(starts, ends, hashes, np.searchsorted(starts, bounds))
 
 
