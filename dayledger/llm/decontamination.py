@@ -18,9 +18,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayledger.llm.frames import row_key
 from dayledger.llm.words import blocks, mix, split_words
 from dayledger.session import write_once
 
@@ -142,11 +143,6 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([kept["row_key"], kept["item"], start, end], ["row_key", "item", "first_word", "after_word"])
 
 
-def row_key() -> Column:
-    """What rows with the same id and text share; they are judged alike."""
-    return F.xxhash64("doc_id", "text")
-
-
 def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``row_key``, ``item_id`` and the words ``first_word``..``after_word - 1`` of every benchmark passage found."""
     spark = docs.sparkSession

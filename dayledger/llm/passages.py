@@ -15,9 +15,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayledger.llm.frames import row_key, whole_groups
 from dayledger.llm.words import Block, RollingHash, blocks, ragged, sliding_minimum, windows_inside
 from dayledger.session import write_once
 
@@ -34,11 +35,6 @@ class Unit:
     max_windows: int
 
 
-def row_key() -> Column:
-    """What rows with the same id and text share; they are judged alike."""
-    return F.xxhash64("doc_id", "text")
-
-
 def least_grams(grams: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The least of every ``width`` consecutive hashes and where it first stands."""
     place = np.uint64((1 << max(22, int(len(grams)).bit_length())) - 1)
@@ -120,24 +116,10 @@ def codes_of(docs: DataFrame, contents: DataFrame, unit: Unit) -> DataFrame:
 
 
 def by_anchor(contents: DataFrame, search: Callable[[pa.Table], pa.RecordBatch], schema: str, room: int) -> DataFrame:
-    """Run ``search`` over shards of whole anchors: about ``room`` bytes of codes, or one larger anchor."""
+    """Run ``search`` over shards of whole anchors: about ``room`` bytes, or one larger anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in batches:
-            anchors = batch["anchor"].to_numpy()
-            size += batch["codes"].nbytes
-            if size > room and waiting:
-                last = waiting[-1]["anchor"][-1].as_py()
-                cut = int(np.argmax(anchors != last)) if (anchors != last).any() else len(anchors)
-                waiting.append(batch[:cut])
-                if cut < len(anchors):
-                    yield search(pa.Table.from_batches(waiting))
-                    waiting, size = [batch[cut:]], batch[cut:]["codes"].nbytes
-            else:
-                waiting.append(batch)
-        if waiting:
-            yield search(pa.Table.from_batches(waiting))
+        return map(search, whole_groups(batches, "anchor", room))
 
     return contents.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(run, schema)
 
