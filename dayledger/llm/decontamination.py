@@ -173,6 +173,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return marked.withColumn("contaminated", F.coalesce("contaminated", F.lit(False)))
 
 
+def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents without a benchmark passage, with all their columns."""
+    found = leaked_passages(docs, benchmark).select(F.col("row_key").alias("_row_key")).distinct()
+    clean = docs.withColumn("_row_key", row_key()).join(found.hint("shuffle_hash"), "_row_key", "left_anti")
+    return clean.select(*docs.columns)
+
+
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every row of ``documents``, marked by whether it holds a passage of ``benchmark``."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")

@@ -259,8 +259,8 @@ def linked_sets(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> Da
     return roots
 
 
-def ngram_groups(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links of alike documents lead to."""
+def grouped(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``doc_id``, ``row_key``, ``n_shingles``, the ``root`` of its group and the group's least id, for every row."""
     known = write_once(docs.sparkSession, profiles(docs, n, percent), "ngram-profiles")
     classes = known.where("n_shingles > 0").groupBy("set_key").agg(
         *(F.first(c).alias(c) for c in ("row_key", "n_shingles", "early", "counts")), F.min("doc_id").alias("least_id")
@@ -270,10 +270,24 @@ def ngram_groups(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> Dat
     of_set = classes.select("set_key", "least_id").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
     of_set = of_set.withColumn("root", F.coalesce("root", "set_key"))
     least = of_set.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    of_set = of_set.join(least, "root").select("set_key", "component_id")
-    found = known.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
-    found = found.join(of_set, "set_key", "left")
-    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    of_set = of_set.join(least, "root").select("set_key", "root", "component_id")
+    found = known.select("doc_id", "row_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
+    return found.join(of_set, "set_key", "left").drop("set_key")
+
+
+def ngram_groups(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links of alike documents lead to."""
+    return grouped(docs, n, percent).select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The document with the least id of every group of alike ones, with all its columns; blank ones all differ."""
+    found = grouped(docs)
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("least")
+    firsts = found.where("n_shingles > 0").groupBy("root").agg(least).select("least.row_key")
+    kept = firsts.union(found.where("n_shingles = 0").select("row_key")).distinct().toDF("_row_key")
+    joined = docs.withColumn("_row_key", row_key()).join(kept.hint("shuffle_hash"), "_row_key")
+    return joined.dropDuplicates(["_row_key"]).select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:

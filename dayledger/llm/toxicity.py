@@ -160,6 +160,18 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, toxic_sentences array<string>")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents that score below one half, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = (sentences(text.as_py() or "") for text in batch["text"])
+            scores = [model.document_score(model.sentence_scores(own)) for own in parts]
+            yield batch.filter(pa.array([score < 0.5 for score in scores], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out() -> Column:
     """Every fifth document by the checksum of its id, never trained on."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
