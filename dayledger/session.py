@@ -13,10 +13,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from dayledger.sinks.files import FileSystem
 
 UTC = "UTC"
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scope: ContextVar[str | None] = ContextVar("intermediate_tables", default=None)
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -49,15 +56,43 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
-    return f"{shared_dir(spark)}/dayledger/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope.get() or shared_dir(spark) + '/dayledger'}/{label}-{uuid.uuid4().hex[:12]}"
+
 
+@contextmanager
+def intermediate_tables(spark: SparkSession, label: str) -> Iterator[None]:
+    """Remove the folders that ``new_work_dir`` and ``write_once`` give out inside the block when it ends."""
+    folder = new_work_dir(spark, label)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        FileSystem(spark, folder).remove_own(folder)
 
-def write_once(spark: SparkSession, df, label: str):
+
+def write_once(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared folder and read it back.
 
     Later steps then read the written rows instead of recomputing the plan
-    (and a lost executor does not send them back to the sources).
+    (and a lost executor does not send them back to the sources).  The shuffle
+    files of the write are dropped with it.
     """
+    return _written(spark, df, new_work_dir(spark, label))
+
+
+def settled(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``build``, written once; the tables written on the way to it are removed."""
     path = new_work_dir(spark, label)
-    df.write.mode("overwrite").parquet(path)
+    with intermediate_tables(spark, f"{label}-parts"):
+        return _written(spark, build(), path)
+
+
+def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    before = spark.conf.get(DROP_SHUFFLES, None)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.unset(DROP_SHUFFLES) if before is None else spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
