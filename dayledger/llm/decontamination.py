@@ -15,6 +15,7 @@ alike, and so are repeated benchmark texts; columns other than the ids and texts
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dayledger.llm.frames import row_key
 from dayledger.llm.words import blocks, mix, split_words
-from dayledger.session import write_once
+from dayledger.session import settled, write_once
 
 #: Positions that each mask keeps of ten words.
 MASKS = ((0, 1, 2, 4, 7, 9), (0, 2, 3, 5, 6, 9), (0, 1, 4, 5, 8, 9))
@@ -145,6 +146,10 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``row_key``, ``item_id`` and the words ``first_word``..``after_word - 1`` of every benchmark passage found."""
+    return settled(docs.sparkSession, "leaked-passages", partial(_leaked_passages, docs, benchmark))
+
+
+def _leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").mapInArrow(_benchmark_words, "item_id long, item_words binary")
     items = items.groupBy("item_words").agg(F.min("item_id").alias("item_id"), F.xxhash64("item_words").alias("item"))

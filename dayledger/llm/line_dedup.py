@@ -1,6 +1,6 @@
 """Fuzzy line deduplication with Spark's own functions only.
 
-Lines are compared by their letters and digits in lower case.  Each distinct line gets a 64-bit
+Lines are compared in lower case.  Each distinct line gets a 64-bit
 SimHash of eight blocks.  A word votes in one block only, picked by its hash, so a changed word
 disturbs two blocks at most and leaves the other blocks bit for bit as they are.  By the pigeonhole
 principle some ``BLOCKS_PER_KEY`` neighbouring blocks survive any single changed word, and most
@@ -16,14 +16,14 @@ Other columns than ``doc_id`` and ``text`` are passed through.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.llm.components import connected
 from dayledger.llm.frames import row_key
-from dayledger.session import write_once
+from dayledger.session import settled, write_once
 
 SIMILARITY = 0.8
 BLOCKS = 8
@@ -35,15 +35,15 @@ SPREAD = 1 | 1 << 15 | 1 << 30 | 1 << 45
 ONE_PER_LANE = 1 | 1 << 16 | 1 << 32 | 1 << 48
 
 
-def normalised(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+def split_lines(text: str = "text") -> Column:
+    """The lines of a text as they are compared."""
+    return F.split(F.lower(text), "\n")
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``row_key, rank, line_no, line`` of every line with a letter or digit, normalised."""
-    texts = docs.select(row_key().alias("row_key"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("rank"), "text")
-    lines = texts.select("row_key", "rank", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("line", normalised(F.col("line"))).where("line != ''")
+    """``row_key, rank, line_no, line`` of every line that is not blank."""
+    texts = docs.select(row_key().alias("row_key"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("rank"), split_lines().alias("lines"))
+    return texts.select("row_key", "rank", F.posexplode("lines").alias("line_no", "line")).where("trim(line) != ''")
 
 
 def block_votes(block: int, half: int) -> Column:
@@ -77,9 +77,9 @@ def fingerprint() -> Column:
 def fingerprinted(lines: DataFrame) -> DataFrame:
     """``row_key, rank, line_no, content, chars, simhash``: the lines without their text."""
     keys = "row_key", "rank", "line_no", "content", "chars"
-    words = lines.select(
-        *keys[:3], F.xxhash64("line").alias("content"), F.length("line").alias("chars"), F.explode(F.split("line", " ")).alias("word")
-    ).select(*keys, F.xxhash64("word").alias("hash"))
+    hashed = lines.withColumns({"content": F.xxhash64("line"), "chars": F.length("line"), "words": F.split("line", " ")})
+    words = hashed.select(*keys, F.explode("words").alias("word"))
+    words = words.select(*keys, F.xxhash64(F.rtrim("word", F.lit(".,;:!?"))).alias("hash"))
     votes = [block_votes(b, half).alias(f"votes_{b}_{half}") for b in range(BLOCKS) for half in range(2)]
     sums = words.groupBy(*keys).agg(*votes, *(block_sizes(half).alias(f"sizes_{half}") for half in range(2)))
     return sums.select(*keys, fingerprint().alias("simhash"))
@@ -112,9 +112,9 @@ def linked_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(contents, "content")
     wanted = wanted.groupBy("sample.row_key").agg(F.collect_list(F.struct("content", "sample.line_no")).alias("wanted"))
     texts = docs.select(row_key().alias("row_key"), "text").join(wanted.hint("shuffle_hash"), "row_key")
-    texts = texts.select(F.split("text", "\n").alias("lines"), "wanted")
+    texts = texts.select(split_lines().alias("lines"), "wanted")
     texts = texts.select(F.explode(F.expr("transform(wanted, w -> struct(w.content, lines[w.line_no] as line))")).alias("found"))
-    texts = texts.select("found.content", normalised(F.col("found.line")).alias("line")).dropDuplicates(["content"])
+    texts = texts.select("found.content", "found.line").dropDuplicates(["content"])
     texts = write_once(spark, texts, "line-texts")
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
     allowed = f"cast(floor({1 - SIMILARITY:.3f}D * greatest(length(left), length(right))) as int)"
@@ -123,6 +123,10 @@ def linked_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``row_key`` and ``repeated``: the numbers (from 0) of the lines that an earlier line makes redundant."""
+    return settled(docs.sparkSession, "repeated-lines", partial(_repeated_lines, docs))
+
+
+def _repeated_lines(docs: DataFrame) -> DataFrame:
     lines = write_once(docs.sparkSession, fingerprinted(lines_of(docs)), "lines")
     roots = linked_lines(docs, lines).withColumnRenamed("node", "content")
     place = F.struct("rank", "line_no", "row_key")

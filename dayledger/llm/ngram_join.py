@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from dayledger.llm.components import connected
 from dayledger.llm.frames import row_key, whole_groups
 from dayledger.llm.words import Block, RollingHash, blocks, mix, split_words
-from dayledger.session import write_once
+from dayledger.session import settled, write_once
 
 WORDS = 4
 PERCENT = 85
@@ -261,6 +261,10 @@ def linked_sets(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> Da
 
 def grouped(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``row_key``, ``n_shingles``, the ``root`` of its group and the group's least id, for every row."""
+    return settled(docs.sparkSession, "ngram-groups", partial(_grouped, docs, n, percent))
+
+
+def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     known = write_once(docs.sparkSession, profiles(docs, n, percent), "ngram-profiles")
     classes = known.where("n_shingles > 0").groupBy("set_key").agg(
         *(F.first(c).alias(c) for c in ("row_key", "n_shingles", "early", "counts")), F.min("doc_id").alias("least_id")

@@ -20,6 +20,7 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from dayledger.llm.vocabulary import tokenizer_file
-from dayledger.session import write_once
+from dayledger.session import settled, write_once
 
 VOCABULARY = "word_bpe_49k.json"
 CAPACITY = 4096
@@ -137,6 +138,10 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int
 
 def pack(docs: DataFrame, vocabulary: str = VOCABULARY, capacity: int = CAPACITY) -> DataFrame:
     """Every piece with its ``sequence_id`` and ``offset``; sequences are filled without holes."""
+    return settled(docs.sparkSession, "packed", partial(_packed, docs, vocabulary, capacity))
+
+
+def _packed(docs: DataFrame, vocabulary: str, capacity: int) -> DataFrame:
     spark = docs.sparkSession
     pieces = write_once(spark, token_pieces(docs, vocabulary, capacity), "pieces")
     per_part = pieces.groupBy("length", "part").count()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dayledger.llm.frames import row_key, whole_groups
 from dayledger.llm.words import Block, RollingHash, blocks, ragged, sliding_minimum, windows_inside
-from dayledger.session import write_once
+from dayledger.session import settled, write_once
 
 LAST_ID = (1 << 63) - 1
 
@@ -149,6 +149,12 @@ def repeated_runs(
     have them, and returns ``run_columns``; ``shared`` is the condition, over the segments of an anchor,
     for looking into them.
     """
+    return settled(docs.sparkSession, "repeated-runs", partial(_repeated_runs, docs, unit, search, shared, room))
+
+
+def _repeated_runs(
+    docs: DataFrame, unit: Unit, search: Callable[[pa.Table, int], pa.RecordBatch], shared: str, room: int
+) -> DataFrame:
     spark = docs.sparkSession
     segments = write_once(spark, segments_of(docs, unit), "segments").repartition("anchor")
     anchors = segments.groupBy("anchor").agg(F.expr(shared).alias("shared")).where("shared")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayledger.session import write_once
+from dayledger.session import intermediate_tables, write_once
 
 FEATURES = 4096
 TRAINING_ROWS = 12_000
@@ -107,6 +107,11 @@ def training_rows(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 
 def train(rows: DataFrame) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1) of a bounded training set."""
+    with intermediate_tables(rows.sparkSession, "toxicity"):
+        return _trained(rows)
+
+
+def _trained(rows: DataFrame) -> ToxicityModel:
     rows = write_once(rows.sparkSession, rows, "toxicity-training")
     totals = {row.toxic: row["count"] for row in rows.groupBy("toxic").count().collect()}
     counts = rows.mapInArrow(_feature_counts, "feature string, clean long, toxic long").groupBy("feature")
