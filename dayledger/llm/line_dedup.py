@@ -28,7 +28,7 @@ from dayledger.session import settled, write_once
 SIMILARITY = 0.8
 BLOCKS = 8
 BLOCKS_PER_KEY = 3
-MAX_DISTANCE = 24
+MAX_DISTANCE = 16
 LAST_ID = (1 << 63) - 1
 #: A product with SPREAD moves bit i of a four-bit number to bit 16 * i, where ONE_PER_LANE keeps it.
 SPREAD = 1 | 1 << 15 | 1 << 30 | 1 << 45
@@ -117,8 +117,12 @@ def linked_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     texts = texts.select("found.content", "found.line").dropDuplicates(["content"])
     texts = write_once(spark, texts, "line-texts")
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    allowed = f"cast(floor({1 - SIMILARITY:.3f}D * greatest(length(left), length(right))) as int)"
-    return connected(both.where(f"levenshtein(left, right, {allowed}) >= 0").select("a", "b"))
+    return connected(both.where(f"{within(0.02)} or {within(1 - SIMILARITY)}").select("a", "b"))
+
+
+def within(share: float) -> str:
+    """Whether ``left`` and ``right`` differ in at most that share of the longer one; small shares are found out faster."""
+    return f"levenshtein(left, right, cast(floor({share:.3f}D * greatest(length(left), length(right))) as int)) >= 0"
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
