@@ -223,6 +223,15 @@ def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
 
+def sets_of(docs: DataFrame, classes: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
+    """``set_key`` and ``grams`` of the sets in ``pairs``, from the text of one document for each."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    samples = wanted.join(classes.select("set_key", "row_key"), "set_key")
+    texts = docs.select(row_key().alias("row_key"), "text").join(samples.hint("shuffle_hash"), "row_key")
+    sets = texts.select("set_key", "text").mapInArrow(_wanted_sets(n), "set_key long, grams binary")
+    return sets.dropDuplicates(["set_key"])
+
+
 def linked_sets(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
     """``node`` and ``root``: the connected groups of alike n-gram sets."""
     spark = docs.sparkSession
@@ -231,12 +240,6 @@ def linked_sets(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> Da
     buckets = early.mapInArrow(partial(_buckets, percent=percent), "bucket long, set_key long").distinct()
     buckets = write_once(spark, buckets.join(classes.select("set_key", "counts"), "set_key"), "ngram-buckets")
 
-    # the sets of documents that share a bucket with any other
-    samples = buckets.select("set_key").distinct().join(classes.select("set_key", "row_key"), "set_key")
-    texts = docs.select(row_key().alias("row_key"), "text").join(samples.hint("shuffle_hash"), "row_key")
-    sets = texts.select("set_key", "text").mapInArrow(_wanted_sets(n), "set_key long, grams binary")
-    sets = write_once(spark, sets.dropDuplicates(["set_key"]), "ngram-sets")
-
     tested = links = roots = None
     for every in (False, False, True):
         open_buckets = buckets
@@ -249,6 +252,7 @@ def linked_sets(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> Da
         pairs = ordered.mapInArrow(partial(_tree_pairs, every=every, percent=percent), "a long, b long").distinct()
         pairs = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
         pairs = write_once(spark, pairs, "ngram-pairs")
+        sets = write_once(spark, sets_of(docs, classes, pairs, n), "ngram-sets")
         left = sets.select(F.col("set_key").alias("a"), "grams")
         right = sets.select(F.col("set_key").alias("b"), F.col("grams").alias("other_grams"))
         compared = pairs.join(left, "a").join(right, "b").select("a", "b", "grams", "other_grams")
