@@ -5,8 +5,8 @@ SimHash of eight blocks.  A word votes in one block only, picked by its hash, so
 disturbs two blocks at most and leaves the other blocks bit for bit as they are.  By the pigeonhole
 principle some ``BLOCKS_PER_KEY`` neighbouring blocks survive any single changed word, and most
 often several.  Lines that agree in such blocks are candidates; each is
-compared with the first line of its key, never with all others, and linked when the edit distance
-is at most a fifth of the longer line.  Of every connected group of lines the first occurrence
+compared with the first line of its key, never with all others, and linked when the two share half of
+their different words and the edit distance is at most a fifth of the longer line.  Of every connected group of lines the first occurrence
 stays, in the order of document id and line number.
 
 Blank lines and null texts have nothing to compare and stay.  Null ids come last in the order.
@@ -29,6 +29,8 @@ SIMILARITY = 0.8
 BLOCKS = 8
 BLOCKS_PER_KEY = 3
 MAX_DISTANCE = 16
+SHARED_WORDS = 0.5
+PIECE_CHARS = 1024, 4096
 LAST_ID = (1 << 63) - 1
 #: A product with SPREAD moves bit i of a four-bit number to bit 16 * i, where ONE_PER_LANE keeps it.
 SPREAD = 1 | 1 << 15 | 1 << 30 | 1 << 45
@@ -117,12 +119,35 @@ def linked_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     texts = texts.select("found.content", "found.line").dropDuplicates(["content"])
     texts = write_once(spark, texts, "line-texts")
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    return connected(both.where(f"{within(0.02)} or {within(1 - SIMILARITY)}").select("a", "b"))
+    return connected(both.where(alike()).select("a", "b"))
 
 
-def within(share: float) -> str:
-    """Whether ``left`` and ``right`` differ in at most that share of the longer one; small shares are found out faster."""
-    return f"levenshtein(left, right, cast(floor({share:.3f}D * greatest(length(left), length(right))) as int)) >= 0"
+def alike() -> str:
+    """Whether ``left`` and ``right`` share enough words and are within the edit distance.
+
+    The distances of matching pieces add up to no less than that of the lines, so a pair that is near piece by
+    piece is settled in time linear in its length; only the others are compared with larger pieces, then whole.
+    """
+    words = "split(left, ' ')", "split(right, ' ')"
+    most = ", ".join(f"size(array_distinct({side}))" for side in words)
+    shared = f"size(array_intersect({', '.join(words)})) >= {SHARED_WORDS} * greatest({most})"
+    return f"{shared} and ({' or '.join(map(near_in_pieces, PIECE_CHARS))} or levenshtein(left, right, {room('1')}) >= 0)"
+
+
+def room(pieces: str) -> str:
+    return f"cast(floor({1 - SIMILARITY:.3f}D * greatest(length(left), length(right)) / {pieces}) as int)"
+
+
+def near_in_pieces(chars: int) -> str:
+    """Whether the edit distances of pieces of at most ``chars`` characters, at matching places, add up to few enough."""
+    last = f"greatest(length(left), length(right)) div {chars}"
+
+    def piece(side: str) -> str:
+        start, end = (f"length({side}) * {i} div ({last} + 1)" for i in ("i", "(i + 1)"))
+        return f"substring({side}, cast({start} + 1 as int), cast({end} - {start} as int))"
+
+    distances = f"transform(sequence(0L, {last}), i -> levenshtein({piece('left')}, {piece('right')}, {room(f'({last} + 1)')}))"
+    return f"aggregate({distances}, 0L, (total, d) -> total + if(d < 0, {chars}, d)) <= {room('1')}"
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
