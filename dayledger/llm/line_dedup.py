@@ -30,7 +30,7 @@ BLOCKS = 8
 BLOCKS_PER_KEY = 3
 MAX_DISTANCE = 16
 SHARED_WORDS = 0.5
-PIECE_CHARS = 1024, 4096
+PIECE_CHARS = 128, 1024
 LAST_ID = (1 << 63) - 1
 #: A product with SPREAD moves bit i of a four-bit number to bit 16 * i, where ONE_PER_LANE keeps it.
 SPREAD = 1 | 1 << 15 | 1 << 30 | 1 << 45
