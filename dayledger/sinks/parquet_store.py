@@ -5,7 +5,8 @@ restatement touches only the window's folders and window reads prune the
 rest.  Replacements write the new days beside the store and rename each day
 into place; days outside the window keep their files untouched, and a day the
 new result does not mention is emptied.  A stop part-way leaves whole days
-old or new, and rerunning the same window converges.
+old, new or set aside; the next change of the store first puts back the days
+set aside, and rerunning the same window converges.
 """
 
 from __future__ import annotations
@@ -54,10 +55,29 @@ def swap_day_folders(spark: SparkSession, staged_root: str, target: str, folders
             fs.rename(f"{target}/{name}", f"{aside_root}/{name}")
         if fs.exists(f"{staged_root}/{name}"):
             fs.rename(f"{staged_root}/{name}", f"{target}/{name}")
-    fs.remove_own(aside_root)
+    # under another name a half-removed folder is never taken for days to put back
+    done = f"{target}.replaced-{uuid.uuid4().hex[:12]}"
+    fs.rename(aside_root, done)
+    fs.remove_own(done)
     fs.remove_own(staged_root)
 
 
+def restore_days(spark: SparkSession, target: str) -> None:
+    """Put back the days that a stopped ``swap_day_folders`` set aside without a successor.
+
+    Call it before reading a store in order to change it.  What else the stopped run set aside stays beside
+    the store under ``<target>.superseded-*``.
+    """
+    fs = FileSystem(spark, target)
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    for aside in fs.list_dirs(parent):
+        if aside.startswith(f"{name}.aside-"):
+            for day in fs.list_dirs(f"{parent}/{aside}"):
+                if not fs.exists(f"{target}/{day}"):
+                    fs.rename(f"{parent}/{aside}/{day}", f"{target}/{day}")
+            fs.rename(f"{parent}/{aside}", f"{parent}/{name}.superseded-{uuid.uuid4().hex[:12]}")
+
+
 def replace_parquet_window(spark: SparkSession, fresh: DataFrame, target: str, window: ProcessingWindow) -> None:
     """Restate ``window`` in the partitioned store at ``target``.
 
@@ -65,6 +85,7 @@ def replace_parquet_window(spark: SparkSession, fresh: DataFrame, target: str, w
     anything is written.
     """
     validate_replacement(fresh, window)
+    restore_days(spark, target)
     staged = f"{target}.staging-{uuid.uuid4().hex[:12]}"
     write_partitioned(fresh, staged)
     swap_day_folders(spark, staged, target, [day_folder(d) for d in window.days()])
@@ -77,6 +98,7 @@ def compact(spark: SparkSession, target: str) -> None:
     beside the store, then each day is renamed into place, so readers see a
     day either before or after its rewrite.
     """
+    restore_days(spark, target)
     folders = [d for d in FileSystem(spark, target).list_dirs(target) if d.startswith(f"{DAY}=")]
     staged = f"{target}.staging-{uuid.uuid4().hex[:12]}"
     write_partitioned(read_partitioned(spark, target), staged)

@@ -1,0 +1,34 @@
+"""A store whose day folders were being replaced when the job stopped loses no row."""
+
+from __future__ import annotations
+
+import pytest
+
+from dayledger.sinks import parquet_store
+from dayledger.sinks.files import FileSystem
+from dayledger.sources.tables import read_published
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2, 3])
+def test_compaction_stopped_at_any_rename(spark, tables_small, scratch_dir, monkeypatch, renames):
+    path = f"{scratch_dir}/mart"
+    parquet_store.write_partitioned(read_published(spark, tables_small), path)
+    before = sorted(map(str, parquet_store.read_partitioned(spark, path).collect()))
+    rename, done = FileSystem.rename, []
+
+    def stopping(self, src, dst):
+        if len(done) == renames:
+            raise Stopped
+        done.append(src)
+        rename(self, src, dst)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(FileSystem, "rename", stopping)
+        with pytest.raises(Stopped):
+            parquet_store.compact(spark, path)
+    parquet_store.compact(spark, path)
+    assert sorted(map(str, parquet_store.read_partitioned(spark, path).collect())) == before
