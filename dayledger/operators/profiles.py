@@ -144,101 +144,16 @@ def summary_diff(earlier: DataFrame, later: DataFrame, shared: ProcessingWindow)
     )
 
 
-def status_transitions(typed: DataFrame, write_once=None) -> DataFrame:
+def status_transitions(typed: DataFrame) -> DataFrame:
     """Counts of (previous status, status) between consecutive events of an order and day.
 
-    Events are ordered by ingestion time (nulls first), then id.  The log is
-    range-partitioned and sorted on (order, day, time, id), so even an order
-    holding a large share of the events is spread over several tasks; each
-    task pairs neighbours in one sequential pass (``mapInPandas``) and reports
-    its first and last event, and pairs that straddle two tasks are joined up
-    from those boundary rows (two per task).  ``write_once`` (a function
-    writing a DataFrame to the shared folder and reading it back) keeps the
-    task outputs and the boundary rows from one evaluation of the sort.
+    Events are ordered by ingestion time (nulls first), then id.
     """
-    rows = typed.where(F.col("business_date").isNotNull()).select(
-        "order_id", "business_date", "ingested_at", "event_id", "status"
-    )
-    order = [
-        F.col("order_id").asc_nulls_first(),
-        F.col("business_date").asc_nulls_first(),
-        F.col("ingested_at").asc_nulls_first(),
-        F.col("event_id").asc_nulls_first(),
-    ]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    pieces = ordered.mapInPandas(_pair_neighbours, _PIECE_SCHEMA)
-    if write_once is not None:
-        pieces = write_once(pieces)
-    pairs = pieces.where(F.col("kind") == "pair").select("from_status", "to_status")
-    edges = pieces.where(F.col("kind") != "pair")
-    w = Window.orderBy("part", F.when(F.col("kind") == "first", 0).otherwise(1))
-    prev = edges.select(
-        "kind",
-        "order_id",
-        "business_date",
-        "to_status",
-        F.lag("kind").over(w).alias("p_kind"),
-        F.lag("order_id").over(w).alias("p_order"),
-        F.lag("business_date").over(w).alias("p_day"),
-        F.lag("from_status").over(w).alias("p_status"),
-    )
-    joined = prev.where(
-        (F.col("kind") == "first")
-        & (F.col("p_kind") == "last")
-        & F.col("order_id").eqNullSafe(F.col("p_order"))
-        & F.col("business_date").eqNullSafe(F.col("p_day"))
-    ).select(F.col("p_status").alias("from_status"), "to_status")
-    return pairs.unionByName(joined).groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
-
-
-_PIECE_SCHEMA = (
-    "kind string, part int, order_id long, business_date date, from_status string, to_status string"
-)
-
-
-def _pair_neighbours(batches):
-    """Pairs of neighbouring events of one sorted partition, plus its first and last event."""
-    import pandas as pd
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId()
-    first = None
-    last = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        orders = [None if isinstance(v, float) and v != v else int(v) for v in pdf["order_id"].tolist()]
-        keys = list(zip(orders, pdf["business_date"].tolist()))
-        statuses = pdf["status"].tolist()
-        if first is None:
-            first = (keys[0], statuses[0])
-        prev_keys = [last[0] if last else None] + keys[:-1]
-        prev_status = [last[1] if last else None] + statuses[:-1]
-        same = [p == k for p, k in zip(prev_keys, keys)]
-        out = pd.DataFrame(
-            {
-                "kind": "pair",
-                "part": part,
-                "order_id": [k[0] for k in keys],
-                "business_date": [k[1] for k in keys],
-                "from_status": prev_status,
-                "to_status": statuses,
-            }
-        )[same]
-        if len(out):
-            yield out
-        last = (keys[-1], statuses[-1])
-    if first is not None:
-        yield pd.DataFrame(
-            {
-                "kind": ["first", "last"],
-                "part": [part, part],
-                "order_id": [first[0][0], last[0][0]],
-                "business_date": [first[0][1], last[0][1]],
-                "from_status": [None, last[1]],
-                "to_status": [first[1], None],
-            }
-        )
+    rows = typed.where(F.col("business_date").isNotNull())
+    by_time = Window.partitionBy("order_id", "business_date").orderBy("ingested_at", "event_id")
+    pairs = rows.select(F.lag(F.struct("status")).over(by_time).alias("previous"), F.col("status").alias("to_status"))
+    followed = pairs.where(F.col("previous").isNotNull()).select(F.col("previous.status").alias("from_status"), "to_status")
+    return followed.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 
 def cross_day_orders(typed: DataFrame) -> DataFrame:

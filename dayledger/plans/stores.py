@@ -72,7 +72,7 @@ def partition_event_log(spark: SparkSession, tables_dir: str, path: str | None =
     ensure_utc(spark)
     target = path or f"{new_work_dir(spark, 'typed-log')}/order_events"
     typed = typed_log(read_event_log(spark, tables_dir))
-    typed.write.mode("overwrite").partitionBy("business_date").parquet(target)
+    typed.hint("rebalance", F.col("business_date")).write.mode("overwrite").partitionBy("business_date").parquet(target)
     return read_typed_log(spark, target)
 
 
@@ -106,7 +106,7 @@ def quarantine_bad_events(spark: SparkSession, tables_dir: str, out_dir: str | N
         "event_id", "order_id", "customer_id", "status", "amount",
         F.col("_day").alias("business_date"), F.col("_at").alias("ingested_at"), "source_file",
     )
-    usable.write.mode("overwrite").partitionBy("business_date").parquet(f"{root}/typed_log")
+    usable.hint("rebalance", F.col("business_date")).write.mode("overwrite").partitionBy("business_date").parquet(f"{root}/typed_log")
     rows.where(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason").write.mode("overwrite").parquet(
         f"{root}/quarantine"
     )

@@ -31,7 +31,8 @@ def _with_partition(events: DataFrame) -> DataFrame:
 
 
 def write_log(events: DataFrame, path: str, mode: str) -> None:
-    _with_partition(events).write.mode(mode).partitionBy(PARTITION).parquet(path)
+    """Write events by day; rows of a day are brought together first, so a day gets few files."""
+    _with_partition(events).hint("rebalance", F.col(PARTITION)).write.mode(mode).partitionBy(PARTITION).parquet(path)
 
 
 def create_or_reset(spark: SparkSession, path: str) -> None:

@@ -241,8 +241,8 @@ def test_process_date_parsing():
         parse_process_date("2026-3-16")
 
 
-def test_transitions_of_a_hot_order_split_over_tasks(spark):
-    """One order holds most events (made up); its pairs must survive the split."""
+def test_transitions_of_a_hot_order(spark):
+    """One order holds most events (made up); all of its pairs are counted."""
     from collections import Counter
 
     from dayledger.operators.profiles import status_transitions
