@@ -30,7 +30,8 @@ BLOCKS = 8
 BLOCKS_PER_KEY = 3
 MAX_DISTANCE = 16
 SHARED_WORDS = 0.5
-PIECE_CHARS = 128, 1024
+PIECE_CHARS = 8, 4
+SYMBOLS = 0xD800
 LAST_ID = (1 << 63) - 1
 #: A product with SPREAD moves bit i of a four-bit number to bit 16 * i, where ONE_PER_LANE keeps it.
 SPREAD = 1 | 1 << 15 | 1 << 30 | 1 << 45
@@ -125,29 +126,33 @@ def linked_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 def alike() -> str:
     """Whether ``left`` and ``right`` share enough words and are within the edit distance.
 
-    The distances of matching pieces add up to no less than that of the lines, so a pair that is near piece by
-    piece is settled in time linear in its length; only the others are compared with larger pieces, then whole.
+    Most pairs within it are settled by the much shorter sequences of their word pieces; only the others are
+    compared character by character.
     """
     words = "split(left, ' ')", "split(right, ' ')"
     most = ", ".join(f"size(array_distinct({side}))" for side in words)
     shared = f"size(array_intersect({', '.join(words)})) >= {SHARED_WORDS} * greatest({most})"
-    return f"{shared} and ({' or '.join(map(near_in_pieces, PIECE_CHARS))} or levenshtein(left, right, {room('1')}) >= 0)"
+    return f"{shared} and ({' or '.join(map(near_in_pieces, PIECE_CHARS))} or levenshtein(left, right, {room()}) >= 0)"
 
 
-def room(pieces: str) -> str:
-    return f"cast(floor({1 - SIMILARITY:.3f}D * greatest(length(left), length(right)) / {pieces}) as int)"
+def room(chars: int = 1) -> str:
+    """The largest edit distance of alike lines, in units of ``chars`` characters."""
+    return f"cast(floor({1 - SIMILARITY:.3f}D * greatest(length(left), length(right)) / {chars}) as int)"
 
 
 def near_in_pieces(chars: int) -> str:
-    """Whether the edit distances of pieces of at most ``chars`` characters, at matching places, add up to few enough."""
-    last = f"greatest(length(left), length(right)) div {chars}"
+    """Whether few enough pieces of at most ``chars`` characters need to change.
 
-    def piece(side: str) -> str:
-        start, end = (f"length({side}) * {i} div ({last} + 1)" for i in ("i", "(i + 1)"))
-        return f"substring({side}, cast({start} + 1 as int), cast({end} - {start} as int))"
+    A changed piece is at most ``chars`` changed characters, so lines that pass are within the edit distance.
+    Each piece becomes one character, picked by its hash from those below the surrogates.
+    """
+
+    def pieces(side: str) -> str:
+        found = f"regexp_extract_all({side}, '[^ ]{{1,{chars - 1}}} ?| ', 0)"
+        codes = f"transform({found}, piece -> lpad(hex(pmod(xxhash64(piece), {SYMBOLS})), 4, '0'))"
+        return f"decode(unhex(array_join({codes}, '')), 'UTF-16BE')"
 
-    distances = f"transform(sequence(0L, {last}), i -> levenshtein({piece('left')}, {piece('right')}, {room(f'({last} + 1)')}))"
-    return f"aggregate({distances}, 0L, (total, d) -> total + if(d < 0, {chars}, d)) <= {room('1')}"
+    return f"levenshtein({pieces('left')}, {pieces('right')}, {room(chars)}) >= 0"
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
