@@ -1,6 +1,7 @@
 """Fuzzy line deduplication with Spark's own functions only.
 
-Lines are compared in lower case.  Each distinct line gets a 64-bit
+Lines are compared by their letters and digits in lower case, with single spaces between words; lines
+without any are compared as they stand.  Each distinct line gets a 64-bit
 SimHash of eight blocks.  A word votes in one block only, picked by its hash, so a changed word
 disturbs two blocks at most and leaves the other blocks bit for bit as they are.  By the pigeonhole
 principle some ``BLOCKS_PER_KEY`` neighbouring blocks survive any single changed word, and most
@@ -38,15 +39,17 @@ SPREAD = 1 | 1 << 15 | 1 << 30 | 1 << 45
 ONE_PER_LANE = 1 | 1 << 16 | 1 << 32 | 1 << 48
 
 
-def split_lines(text: str = "text") -> Column:
-    """The lines of a text as they are compared."""
-    return F.split(F.lower(text), "\n")
+def normalised(line: str) -> Column:
+    """A line as it is compared."""
+    words = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    return F.coalesce(F.nullif(words, F.lit("")), F.trim(line))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``row_key, rank, line_no, line`` of every line that is not blank."""
-    texts = docs.select(row_key().alias("row_key"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("rank"), split_lines().alias("lines"))
-    return texts.select("row_key", "rank", F.posexplode("lines").alias("line_no", "line")).where("trim(line) != ''")
+    """``row_key, rank, line_no, line`` of every line that is not blank, normalised."""
+    texts = docs.select(row_key().alias("row_key"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("rank"), F.split("text", "\n").alias("lines"))
+    lines = texts.select("row_key", "rank", F.posexplode("lines").alias("line_no", "line")).where("trim(line) != ''")
+    return lines.withColumn("line", normalised("line"))
 
 
 def block_votes(block: int, half: int) -> Column:
@@ -82,7 +85,7 @@ def fingerprinted(lines: DataFrame) -> DataFrame:
     keys = "row_key", "rank", "line_no", "content", "chars"
     hashed = lines.withColumns({"content": F.xxhash64("line"), "chars": F.length("line"), "words": F.split("line", " ")})
     words = hashed.select(*keys, F.explode("words").alias("word"))
-    words = words.select(*keys, F.xxhash64(F.rtrim("word", F.lit(".,;:!?"))).alias("hash"))
+    words = words.select(*keys, F.xxhash64("word").alias("hash"))
     votes = [block_votes(b, half).alias(f"votes_{b}_{half}") for b in range(BLOCKS) for half in range(2)]
     sums = words.groupBy(*keys).agg(*votes, *(block_sizes(half).alias(f"sizes_{half}") for half in range(2)))
     return sums.select(*keys, fingerprint().alias("simhash"))
@@ -115,9 +118,9 @@ def linked_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(contents, "content")
     wanted = wanted.groupBy("sample.row_key").agg(F.collect_list(F.struct("content", "sample.line_no")).alias("wanted"))
     texts = docs.select(row_key().alias("row_key"), "text").join(wanted.hint("shuffle_hash"), "row_key")
-    texts = texts.select(split_lines().alias("lines"), "wanted")
+    texts = texts.select(F.split("text", "\n").alias("lines"), "wanted")
     texts = texts.select(F.explode(F.expr("transform(wanted, w -> struct(w.content, lines[w.line_no] as line))")).alias("found"))
-    texts = texts.select("found.content", "found.line").dropDuplicates(["content"])
+    texts = texts.select("found.content", normalised("found.line").alias("line")).dropDuplicates(["content"])
     texts = write_once(spark, texts, "line-texts")
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
     return connected(both.where(alike()).select("a", "b"))

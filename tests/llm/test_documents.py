@@ -114,6 +114,12 @@ def test_lines_within_a_fifth_of_each_other(spark):
     assert found >= 0.95 * 200
 
 
+def test_lines_that_differ_in_symbols_and_spacing_are_alike(spark):
+    rows = [(1, "le&&& treque.\n-----"), (2, "Le | treque\nanother line"), (3, "  le\ttreque ?!\n=====\n-----")]
+    left = line_dedup.without_repeated_lines(frame(spark, rows)).select("doc_id", "text")
+    assert in_order(left.collect()) == [(1, rows[0][1]), (2, "another line"), (3, "=====")]
+
+
 def test_packed_pieces_restore_the_documents(spark):
     rows = [(None, None), (1, ""), (2, "a b. C"), (2, "a b. C"), *((i, "word " * (i % 40)) for i in range(3, 400))]
     capacity, used = 16, {}
