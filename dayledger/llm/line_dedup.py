@@ -5,11 +5,14 @@ without any are compared as they stand.  Each distinct line gets a 64-bit
 SimHash of eight blocks.  A word votes in one block only, picked by its hash, so a changed word
 disturbs two blocks at most and leaves the other blocks bit for bit as they are.  By the pigeonhole
 principle some ``BLOCKS_PER_KEY`` neighbouring blocks survive any single changed word, and most
-often several.  Lines that agree in such blocks are candidates; each is
-compared with the first line of its key, never with all others, and linked when the two share half of
+often several.  Lines that agree in such blocks share a key.  Two of them are linked when they share half of
 their different words and the edit distance is at most a fifth of the longer line.  Of every connected group of lines the first occurrence
 stays, in the order of document id and line number.
 
+Each line is first compared with the first line of its keys, which joins most copies.  Then all lines of a key
+that are still in different groups are compared, since short lines leave most blocks empty and unrelated ones
+share their keys.  Bitmaps of the words rule out nearly all of these pairs without their text.
+
 Blank lines and null texts have nothing to compare and stay.  Null ids come last in the order.
 Repeated rows (same id and text) are judged alike, so their first occurrence stays in each.
 Other columns than ``doc_id`` and ``text`` are passed through.
@@ -29,10 +32,14 @@ from dayledger.session import settled, write_once
 SIMILARITY = 0.8
 BLOCKS = 8
 BLOCKS_PER_KEY = 3
+#: More blocks give keys of closer lines, whose first line is seldom an unrelated one.
+BLOCKS_OF_CLOSE_LINES = 5
 MAX_DISTANCE = 16
 SHARED_WORDS = 0.5
 PIECE_CHARS = 8, 4
 SYMBOLS = 0xD800
+#: The growth in length from one band to the next; alike lines are in the same or neighbouring bands.
+BAND = 1.3
 LAST_ID = (1 << 63) - 1
 #: A product with SPREAD moves bit i of a four-bit number to bit 16 * i, where ONE_PER_LANE keeps it.
 SPREAD = 1 | 1 << 15 | 1 << 30 | 1 << 45
@@ -81,49 +88,103 @@ def fingerprint() -> Column:
 
 
 def fingerprinted(lines: DataFrame) -> DataFrame:
-    """``row_key, rank, line_no, content, chars, simhash``: the lines without their text."""
-    keys = "row_key", "rank", "line_no", "content", "chars"
+    """``row_key, rank, line_no, content, chars, n_words, simhash, word_bits``: the lines without their text.
+
+    ``n_words`` counts different words, and each of them sets one of the 64 ``word_bits``.
+    """
+    keys = "row_key", "rank", "line_no", "content", "chars", "n_words"
     hashed = lines.withColumns({"content": F.xxhash64("line"), "chars": F.length("line"), "words": F.split("line", " ")})
+    hashed = hashed.withColumn("n_words", F.size(F.array_distinct("words")))
     words = hashed.select(*keys, F.explode("words").alias("word"))
     words = words.select(*keys, F.xxhash64("word").alias("hash"))
     votes = [block_votes(b, half).alias(f"votes_{b}_{half}") for b in range(BLOCKS) for half in range(2)]
-    sums = words.groupBy(*keys).agg(*votes, *(block_sizes(half).alias(f"sizes_{half}") for half in range(2)))
-    return sums.select(*keys, fingerprint().alias("simhash"))
+    word_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("hash", 16).bitwiseAND(63).cast("int"))
+    sizes = [block_sizes(half).alias(f"sizes_{half}") for half in range(2)]
+    sums = words.groupBy(*keys).agg(*votes, *sizes, F.bit_or(word_bit).alias("word_bits"))
+    return sums.select(*keys, fingerprint().alias("simhash"), "word_bits")
 
 
-def candidates(contents: DataFrame) -> DataFrame:
-    """Pairs of each distinct line with the first one that has the same neighbouring blocks."""
+def block_keys(width: int) -> Column:
+    """The values of every ``width`` neighbouring blocks, each with its place."""
     turned = [
         F.shiftleft("simhash", 8 * i).bitwiseOR(F.shiftrightunsigned("simhash", 64 - 8 * i)) if i else F.col("simhash")
         for i in range(BLOCKS)
     ]
-    cut = 64 - 8 * BLOCKS_PER_KEY
-    keys = F.array(*(F.shiftrightunsigned(bits, cut) * BLOCKS + i for i, bits in enumerate(turned)))
-    keyed = contents.select("content", "chars", "simhash", F.explode(keys).alias("key")).repartition("key")
-    firsts = keyed.groupBy("key").agg(F.min(F.struct("content", "chars", "simhash")).alias("first"), F.count("*").alias("n"))
-    pairs = keyed.join(firsts.where("n > 1"), "key").where("content != first.content")
-    near = F.bit_count(F.col("simhash").bitwiseXOR(F.col("first.simhash"))) <= MAX_DISTANCE
-    alike = F.least("chars", "first.chars") >= SIMILARITY * F.greatest("chars", "first.chars")
-    return pairs.where(near & alike).select(F.col("content").alias("a"), F.col("first.content").alias("b")).distinct()
+    return F.array(*(F.shiftrightunsigned(bits, 64 - 8 * width) * BLOCKS + i for i, bits in enumerate(turned)))
+
+
+def may_be_alike(a: str, b: str) -> str:
+    """Whether the fingerprints, lengths and words of two lines allow them to be alike.
+
+    A word bit that only one line has stands for at least one word that the other lacks.
+    """
+    shared = [f"{x}.n_words - bit_count({x}.word_bits & ~{y}.word_bits)" for x, y in ((a, b), (b, a))]
+    return (
+        f"least({a}.chars, {b}.chars) >= {SIMILARITY} * greatest({a}.chars, {b}.chars)"
+        f" and bit_count({a}.simhash ^ {b}.simhash) <= {MAX_DISTANCE}"
+        f" and least({', '.join(shared)}) >= {SHARED_WORDS} * greatest({a}.n_words, {b}.n_words)"
+    )
+
+
+def first_pairs(contents: DataFrame) -> DataFrame:
+    """Pairs ``a`` > ``b`` of each distinct line with the first one of its keys."""
+    line = F.struct("content", "chars", "n_words", "simhash", "word_bits").alias("line")
+    keys = F.concat(block_keys(BLOCKS_PER_KEY), F.transform(block_keys(BLOCKS_OF_CLOSE_LINES), lambda key: -1 - key))
+    keyed = contents.select(line, F.explode(keys).alias("key")).repartition("key")
+    firsts = keyed.groupBy("key").agg(F.min("line").alias("first"), F.count("*").alias("n")).where("n > 1")
+    pairs = keyed.join(firsts, "key").where("line.content != first.content").where(may_be_alike("line", "first"))
+    return pairs.select(F.col("line.content").alias("a"), F.col("first.content").alias("b")).distinct()
+
+
+def other_pairs(contents: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs ``a`` > ``b`` of all lines that share a key and are in different groups.
+
+    The largest group of a key is only compared with the others, so a group of very many copies is not
+    gone through pair by pair.
+    """
+    rooted = contents.join(roots.withColumnRenamed("node", "content"), "content", "left")
+    rooted = rooted.withColumns({"root": F.coalesce("root", "content"), "band": F.floor(F.log(BAND, F.col("chars")))})
+    line = F.struct("content", "chars", "n_words", "simhash", "word_bits", "root").alias("line")
+    keyed = rooted.select(line, "band", F.explode(block_keys(BLOCKS_PER_KEY)).alias("key")).repartition("key")
+    sizes = keyed.groupBy("key", F.col("line.root").alias("root")).agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"))
+    keyed = keyed.join(largest.where("groups > 1").drop("groups"), "key")
+    some = keyed.where("line.root != largest").withColumn("band", F.explode(F.expr("array(band - 1, band, band + 1)")))
+    pairs = some.alias("x").join(
+        keyed.alias("y"),
+        F.expr(
+            "x.key = y.key and x.band = y.band and x.line.root != y.line.root"
+            f" and (y.line.root = y.largest or x.line.content > y.line.content) and {may_be_alike('x.line', 'y.line')}"
+        ),
+    )
+    ends = F.greatest("x.line.content", "y.line.content").alias("a"), F.least("x.line.content", "y.line.content").alias("b")
+    return pairs.select(*ends).distinct()
 
 
 def linked_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``node`` and ``root`` of the groups of distinct lines within the edit distance of one another."""
     spark = docs.sparkSession
-    contents = lines.groupBy("content").agg(
-        F.first("chars").alias("chars"), F.first("simhash").alias("simhash"), F.min(F.struct("row_key", "line_no")).alias("sample")
-    )
+    firsts = [F.first(c).alias(c) for c in ("chars", "n_words", "simhash", "word_bits")]
+    contents = lines.groupBy("content").agg(*firsts, F.min(F.struct("row_key", "line_no")).alias("sample"))
     contents = write_once(spark, contents, "distinct-lines")
-    pairs = write_once(spark, candidates(contents), "line-pairs")
+    tested = write_once(spark, first_pairs(contents), "line-pairs")
+    links = write_once(spark, alike_pairs(docs, contents, tested), "line-links")
+    others = other_pairs(contents, connected(links)).join(tested, ["a", "b"], "left_anti")
+    others = write_once(spark, others, "line-pairs")
+    return connected(links.union(alike_pairs(docs, contents, others)))
+
+
+def alike_pairs(docs: DataFrame, contents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose lines are alike, compared by their text."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(contents, "content")
     wanted = wanted.groupBy("sample.row_key").agg(F.collect_list(F.struct("content", "sample.line_no")).alias("wanted"))
     texts = docs.select(row_key().alias("row_key"), "text").join(wanted.hint("shuffle_hash"), "row_key")
     texts = texts.select(F.split("text", "\n").alias("lines"), "wanted")
     texts = texts.select(F.explode(F.expr("transform(wanted, w -> struct(w.content, lines[w.line_no] as line))")).alias("found"))
     texts = texts.select("found.content", normalised("found.line").alias("line")).dropDuplicates(["content"])
-    texts = write_once(spark, texts, "line-texts")
+    texts = write_once(docs.sparkSession, texts, "line-texts")
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    return connected(both.where(alike()).select("a", "b"))
+    return both.where(alike()).select("a", "b")
 
 
 def alike() -> str:

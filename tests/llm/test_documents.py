@@ -114,6 +114,20 @@ def test_lines_within_a_fifth_of_each_other(spark):
     assert found >= 0.95 * 200
 
 
+def test_short_lines_that_share_keys_with_others(spark):
+    pick = random.Random(7)
+    known = ["".join(pick.choices("abcdefghijklmnop", k=5)) for _ in range(2000)]
+    rows = []
+    for i in range(5000):
+        words = pick.choices(known, k=6)
+        rows.append((2 * i, " ".join(words)))
+        words[pick.randrange(6)] = pick.choice(known)
+        rows.append((2 * i + 1, " ".join(words)))
+    left = line_dedup.without_repeated_lines(frame(spark, rows))
+    assert left.where("doc_id % 2 = 1").count() == 0
+    assert left.count() >= 4990
+
+
 def test_lines_that_differ_in_symbols_and_spacing_are_alike(spark):
     rows = [(1, "le&&& treque.\n-----"), (2, "Le | treque\nanother line"), (3, "  le\ttreque ?!\n=====\n-----")]
     left = line_dedup.without_repeated_lines(frame(spark, rows)).select("doc_id", "text")
