@@ -288,9 +288,9 @@ def ngram_groups(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> Dat
     return grouped(docs, n, percent).select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
+def one_of_each_group(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The document with the least id of every group of alike ones, with all its columns; blank ones all differ."""
-    found = grouped(docs)
+    found = grouped(docs, n, percent)
     least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("least")
     firsts = found.where("n_shingles > 0").groupBy("root").agg(least).select("least.row_key")
     kept = firsts.union(found.where("n_shingles = 0").select("row_key")).distinct().toDF("_row_key")

@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dayledger.llm import byte_dedup, decontamination, line_dedup, ngram_join, packing, passage_dedup, quality
 from dayledger.llm import token_counts, toxicity, web_derivatives
 from dayledger.llm.vocabulary import tokenizer_file
@@ -97,6 +98,13 @@ def test_groups_of_alike_documents(spark):
     assert kept.where("length(trim(text)) > 1").count() == len({g for g, own in zip(group, sets, strict=True) if own})
 
 
+def test_near_copies_leave_the_corpus(spark):
+    words = [f"w{i}" for i in range(360)]
+    rows = [(1, " ".join(words[:300])), (2, " ".join(words)), (3, " ".join(words[:200] + words[:100:-1]))]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, frame(spark, rows), "")
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_lines_within_a_fifth_of_each_other(spark):
     pick = random.Random(2)
     known = ["".join(pick.choices("abcdefgh", k=pick.randint(2, 9))) for _ in range(2000)]
