@@ -17,7 +17,7 @@ class FileSystem:
     """The Hadoop file system of a path, reached through the session's JVM."""
 
     def __init__(self, spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
+        jvm = self._jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(path).getFileSystem(conf)
@@ -38,6 +38,22 @@ class FileSystem:
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._Path(path))
 
+    def read_text(self, path: str) -> str:
+        """The whole of a small UTF-8 file."""
+        stream = self._fs.open(self._Path(path))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small UTF-8 file; its folder is made when missing."""
+        stream = self._fs.create(self._Path(path), True)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
     def rename(self, src: str, dst: str) -> None:
         if not self._fs.rename(self._Path(src), self._Path(dst)):
             raise OSError(f"could not rename {src} to {dst}")

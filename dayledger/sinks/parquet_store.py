@@ -1,115 +1,53 @@
-"""The published summary stored as Parquet, partitioned by business date.
-
-Each business date is one folder ``business_date=YYYY-MM-DD``, so a window
-restatement touches only the window's folders and window reads prune the
-rest.  Replacements write the new days beside the store and rename each day
-into place; days outside the window keep their files untouched, and a day the
-new result does not mention is emptied.  A stop part-way leaves whole days
-old, new or set aside; the next change of the store first puts back the days
-set aside, and rerunning the same window converges.
+"""The published summary stored as Parquet, in a folder per business date.
+
+A window restatement writes only the window's days, window reads skip the others, and readers see every day
+at every point of a change (see ``day_folders``).  A day that the new result does not mention ends empty.  A
+run that stops part-way has changed nothing, and rerunning it completes it.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dayledger.model import SUMMARY_COLUMNS, SUMMARY_SCHEMA, ProcessingWindow
 from dayledger.operators.restate import validate_replacement
+from dayledger.sinks.day_folders import DAY, current_days, day_folder, read_days, replace_days
 from dayledger.sinks.files import FileSystem
 
-DAY = "business_date"
-
 
-def day_folder(day) -> str:
-    return f"{DAY}={day.isoformat()}"
+def _by_day(summary: DataFrame) -> DataFrame:
+    return summary.select(*SUMMARY_COLUMNS).repartition(DAY)
 
 
-def write_partitioned(summary: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write summary rows partitioned by business date (one file per day and task)."""
-    summary.select(*SUMMARY_COLUMNS).repartition(DAY).write.mode(mode).partitionBy(DAY).parquet(path)
+def write_partitioned(summary: DataFrame, path: str) -> None:
+    """Make ``summary`` the whole content of the store (one file per day and task)."""
+    replace_days(summary.sparkSession, _by_day(summary), path)
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """Read the store with its explicit schema; a missing or empty store has no rows."""
-    try:
-        df = spark.read.schema(SUMMARY_SCHEMA).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], SUMMARY_SCHEMA)
-        raise
-    return df.select(*SUMMARY_COLUMNS)
-
-
-def swap_day_folders(spark: SparkSession, staged_root: str, target: str, folders: list[str]) -> None:
-    """Move each named day folder of ``staged_root`` into ``target`` (a missing one empties the day)."""
-    fs = FileSystem(spark, target)
-    if not fs.exists(target):
-        fs.mkdirs(target)
-    aside_root = f"{target}.aside-{uuid.uuid4().hex[:12]}"
-    fs.mkdirs(aside_root)
-    for name in folders:
-        if fs.exists(f"{target}/{name}"):
-            fs.rename(f"{target}/{name}", f"{aside_root}/{name}")
-        if fs.exists(f"{staged_root}/{name}"):
-            fs.rename(f"{staged_root}/{name}", f"{target}/{name}")
-    # under another name a half-removed folder is never taken for days to put back
-    done = f"{target}.replaced-{uuid.uuid4().hex[:12]}"
-    fs.rename(aside_root, done)
-    fs.remove_own(done)
-    fs.remove_own(staged_root)
-
-
-def restore_days(spark: SparkSession, target: str) -> None:
-    """Put back the days that a stopped ``swap_day_folders`` set aside without a successor.
-
-    Call it before reading a store in order to change it.  What else the stopped run set aside stays beside
-    the store under ``<target>.superseded-*``.
-    """
-    fs = FileSystem(spark, target)
-    parent, name = target.rstrip("/").rsplit("/", 1)
-    for aside in fs.list_dirs(parent):
-        if aside.startswith(f"{name}.aside-"):
-            for day in fs.list_dirs(f"{parent}/{aside}"):
-                if not fs.exists(f"{target}/{day}"):
-                    fs.rename(f"{parent}/{aside}/{day}", f"{target}/{day}")
-            fs.rename(f"{parent}/{aside}", f"{parent}/{name}.superseded-{uuid.uuid4().hex[:12]}")
+    return read_days(spark, path, SUMMARY_SCHEMA)
 
 
 def replace_parquet_window(spark: SparkSession, fresh: DataFrame, target: str, window: ProcessingWindow) -> None:
-    """Restate ``window`` in the partitioned store at ``target``.
+    """Restate ``window`` in the store at ``target``.
 
     New rows outside the window or with a repeated key are rejected before
     anything is written.
     """
     validate_replacement(fresh, window)
-    restore_days(spark, target)
-    staged = f"{target}.staging-{uuid.uuid4().hex[:12]}"
-    write_partitioned(fresh, staged)
-    swap_day_folders(spark, staged, target, [day_folder(d) for d in window.days()])
+    replace_days(spark, _by_day(fresh), target, [day_folder(d) for d in window.days()])
 
 
 def compact(spark: SparkSession, target: str) -> None:
-    """Rewrite every day of the store as a single file, rows unchanged.
-
-    Each day's rows are gathered into one task (one file per day) in a copy
-    beside the store, then each day is renamed into place, so readers see a
-    day either before or after its rewrite.
-    """
-    restore_days(spark, target)
-    folders = [d for d in FileSystem(spark, target).list_dirs(target) if d.startswith(f"{DAY}=")]
-    staged = f"{target}.staging-{uuid.uuid4().hex[:12]}"
-    write_partitioned(read_partitioned(spark, target), staged)
-    swap_day_folders(spark, staged, target, folders)
+    """Rewrite every day of the store as a single file, rows unchanged."""
+    write_partitioned(read_partitioned(spark, target), target)
 
 
 def file_counts(spark: SparkSession, target: str) -> dict[str, int]:
-    """Data files per day folder (for checks of compaction)."""
+    """Data files per day (for checks of compaction)."""
     fs = FileSystem(spark, target)
     return {
-        d: len([f for f in fs.list_files(f"{target}/{d}") if f.endswith(".parquet")])
-        for d in fs.list_dirs(target)
-        if d.startswith(f"{DAY}=")
+        day: len([f for f in fs.list_files(f"{target}/{folder}") if f.endswith(".parquet")])
+        for day, folder in current_days(spark, target).items()
     }
