@@ -13,6 +13,7 @@ PROCESS_DATE = dt.date(2026, 1, 20)  # default process date of a daily run
 LOOKBACK_DAYS = 2  # default lookback: the window is [P - 2, P]
 EMPTY_RESTATE_DATE = dt.date(2026, 1, 12)  # example window cleared by an empty restatement
 REFRESH_DATE = dt.date(2026, 1, 26)  # first daily run after deliveries arrive
+FIRST_RUN = dt.date(2025, 11, 1)  # first process date of the daily runs
 BACKFILL_FIRST = dt.date(2026, 1, 10)  # example backfill range, first process date
 BACKFILL_LAST = dt.date(2026, 1, 24)  # example backfill range, last process date
 AS_OF_INSTANT = dt.datetime(2026, 1, 15)  # example point-in-time view (UTC)

@@ -12,6 +12,8 @@ exactly the events still missing, never one twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,19 @@ def write_log(events: DataFrame, path: str, mode: str) -> None:
     _with_partition(events).hint("rebalance", F.col(PARTITION)).write.mode(mode).partitionBy(PARTITION).parquet(path)
 
 
+def replace_log_days(spark: SparkSession, path: str, rows: DataFrame, days: list[dt.date | None]) -> None:
+    """Make ``rows`` all that the log holds for ``days`` (None: events without a valid date).
+
+    The files that held those days are gone afterwards.  ``rows`` must not be read from the log itself.
+    """
+    spread = _with_partition(rows).hint("rebalance", F.col(PARTITION))
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
+    left = {row[0] for row in _with_partition(rows).select(PARTITION).distinct().collect()}  # one row per calendar day
+    for day in set(days) - left:
+        folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+        spark.createDataFrame([], STORED_EVENT_SCHEMA).write.mode("overwrite").parquet(f"{path}/{PARTITION}={folder}")
+
+
 def create_or_reset(spark: SparkSession, path: str) -> None:
     """Make ``path`` an empty log with the event schema (replacing any content)."""
     write_log(spark.createDataFrame([], STORED_EVENT_SCHEMA), path, "overwrite")
