@@ -7,8 +7,8 @@ benchmark text has from being shuffled.  Around each hit both texts are compared
 the hit's alignment: a passage is found where ``PASSAGE`` words in a row (all of a shorter benchmark
 text) agree in at least ``AGREEMENT`` of them.
 
-Words are compared with A-Z in lower case.  Benchmark texts shorter than the masks are not looked
-for, as such phrases occur by chance.  Null and empty texts match nothing; repeated rows are judged
+Words are compared with A-Z in lower case.  Benchmark texts shorter than the masks are only found where they
+are a whole document, as such phrases occur in others by chance.  Null and empty texts match nothing; repeated rows are judged
 alike, and so are repeated benchmark texts; columns other than the ids and texts are ignored.
 """
 
@@ -33,6 +33,9 @@ PASSAGE = 13
 AGREEMENT = 0.8
 CONTEXT = 256
 FILTER_BITS = 1 << 27
+#: With 32 bits and 8 probes a seed, about one foreign seed in 100,000 passes: few documents hold one.
+BITS_PER_SEED = 32
+PROBES = 8
 MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, (len(MASKS), SPAN), np.int64).astype(np.uint64) | np.uint64(1)
 
 
@@ -46,9 +49,14 @@ def seeds(hashes: np.ndarray) -> np.ndarray:
     return mix(found)
 
 
-def filter_bits(seed: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two bits of a Bloom filter of ``size`` bits (a power of two) that a seed sets."""
-    return seed & np.uint64(size - 1), (seed >> np.uint64(32)) & np.uint64(size - 1)
+def whole_text_seeds(hashes: np.ndarray) -> np.ndarray:
+    """The seeds of a text as ``seeds`` gives them; one shorter than the masks counts as if filled up to their span."""
+    return seeds(np.pad(hashes, (0, max(SPAN - len(hashes), 0))) if len(hashes) else hashes)
+
+
+def filter_bit(seed: np.ndarray, probe: int, size: int) -> np.ndarray:
+    """One of the bits that a seed sets in a Bloom filter of ``size`` bits (a power of two)."""
+    return (seed + np.uint64(probe) * (seed >> np.uint64(32) | np.uint64(1))) & np.uint64(size - 1)
 
 
 def _benchmark_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,19 +71,24 @@ def _benchmark_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _benchmark_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for item, words in zip(batch["item"], batch["item_words"], strict=True):
-            found = seeds(np.frombuffer(words.as_py(), np.uint64))
+            found = whole_text_seeds(np.frombuffer(words.as_py(), np.uint64))
             n = found.shape[1]
             columns = np.full(found.size, item.as_py()), np.tile(np.arange(n), len(MASKS)), found.ravel().view(np.int64)
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["item", "item_at", "seed"])
 
 
 def seed_filter(benchmark_seeds: DataFrame) -> np.ndarray:
-    """The Bloom filter of the benchmark's seeds, about 16 bits for each, as a packed bit array."""
+    """The Bloom filter of the benchmark's seeds as a packed bit array."""
     total = benchmark_seeds.count()
-    size = min(max(1 << (16 * total).bit_length(), 1 << 16), FILTER_BITS)
-    bits = F.array(F.col("seed").bitwiseAND(size - 1), F.shiftrightunsigned("seed", 32).bitwiseAND(size - 1))
-    bits = benchmark_seeds.select(F.explode(bits).alias("bit"))
-    words = bits.groupBy(F.shiftright("bit", 3).alias("byte")).agg(
+    size = min(max(1 << (BITS_PER_SEED * total).bit_length(), 1 << 16), FILTER_BITS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch["seed"].to_numpy().view(np.uint64)
+            bits = np.unique(np.concatenate([filter_bit(own, probe, size) for probe in range(PROBES)]))
+            yield pa.record_batch([pa.array(bits.view(np.int64))], ["bit"])
+
+    words = benchmark_seeds.select("seed").mapInArrow(run, "bit long").groupBy(F.shiftright("bit", 3).alias("byte")).agg(
         F.bit_or(F.expr("shiftleft(1, cast(bit & 7 as int))")).alias("set")
     )
     packed = np.zeros(size // 8, np.uint8)
@@ -87,8 +100,12 @@ def seed_filter(benchmark_seeds: DataFrame) -> np.ndarray:
 def _hits(packed: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For each stretch of a document around seeds that pass the filter: its words and those seeds."""
 
-    def passes(bit: np.ndarray) -> np.ndarray:
-        return packed[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+    def passing(found: np.ndarray) -> np.ndarray:
+        hit = np.arange(found.size)
+        for probe in range(PROBES):
+            bit = filter_bit(found.ravel()[hit], probe, len(packed) * 8)
+            hit = hit[packed[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0]
+        return np.stack(np.unravel_index(hit, found.shape)) if found.size else np.zeros((2, 0), np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,10 +113,14 @@ def _hits(packed: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             for block in blocks(batch["text"]):
                 words = split_words(block, lower=True)
                 found = seeds(words.hashes)
-                one, two = filter_bits(found, len(packed) * 8)
-                hit = passes(one)
-                hit[hit] = passes(two[hit])
-                mask, at = np.nonzero(hit)
+                lengths = np.diff(words.first)
+                for short in np.flatnonzero((lengths > 0) & (lengths < SPAN)):
+                    text = words.hashes[words.first[short] : words.first[short + 1]]
+                    own = whole_text_seeds(text)
+                    own = own[passing(own)[0], 0]
+                    if len(own):
+                        rows.append((keys[block.first + short], 0, text.tobytes(), own.view(np.int64), np.zeros(len(own), np.int64)))
+                mask, at = passing(found)
                 document = np.searchsorted(words.first, at, "right") - 1
                 inside = at + SPAN <= words.first[document + 1]
                 order = np.argsort(at[inside], kind="stable")

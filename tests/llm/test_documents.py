@@ -199,8 +199,8 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
 def test_changed_benchmark_passages_are_found(spark):
     pick = random.Random(6)
     known = [f"w{i}" for i in range(500)]
-    items = [(i, " ".join(pick.choices(known, k=30))) for i in range(20)] + [(None, None), (99, "too short")]
-    rows = [(None, None), (-1, ""), (-2, "too short")]
+    items = [(i, " ".join(pick.choices(known, k=30))) for i in range(20)] + [(None, None), (99, "quite short")]
+    rows = [(None, None), (-1, ""), (-2, "quite short"), (-3, "short"), (-4, "not quite short")]
     for i in range(60):
         words = pick.choices(known, k=100)
         if i % 2:
@@ -210,8 +210,9 @@ def test_changed_benchmark_passages_are_found(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for row in decontamination.contaminated(frame(spark, rows), benchmark).collect():
         leaked = row.doc_id is not None and row.doc_id > 0 and row.doc_id % 2 == 1
-        assert row.contaminated == leaked
-        assert [p.item_id for p in row.passages or []] == ([row.doc_id % 20] if leaked else [])
+        expected = [99] if row.doc_id == -2 else [row.doc_id % 20] if leaked else []
+        assert row.contaminated == bool(expected)
+        assert [p.item_id for p in row.passages or []] == expected
 
 
 def test_web_derivatives_link_back_to_their_response(spark):
