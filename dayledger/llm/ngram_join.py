@@ -22,7 +22,7 @@ component's id unless it has no other; columns other than ``doc_id`` and ``text`
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +36,12 @@ from dayledger.session import settled, write_once
 
 WORDS = 4
 PERCENT = 85
-GROUPS = 32
+#: More groups tell longer documents apart before their n-grams are compared: 128 do so up to some 4,000 words.
+GROUPS = 128
 LEAF = 32
 COMMON_SHARE = 1000
+#: Pairs are compared in parts that each move about one in ``PARTS`` of all n-grams, to spare the disks.
+PARTS = 4
 PROFILE = "doc_id long, row_key long, set_key long, n_shingles long, early array<long>, counts binary"
 
 
@@ -228,8 +231,26 @@ def sets_of(docs: DataFrame, classes: DataFrame, pairs: DataFrame, n: int) -> Da
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     samples = wanted.join(classes.select("set_key", "row_key"), "set_key")
     texts = docs.select(row_key().alias("row_key"), "text").join(samples.hint("shuffle_hash"), "row_key")
-    sets = texts.select("set_key", "text").mapInArrow(_wanted_sets(n), "set_key long, grams binary")
-    return sets.dropDuplicates(["set_key"])
+    once = texts.dropDuplicates(["row_key"]).select("set_key", "text")  # where they are, as they are dealt by that key
+    return once.mapInArrow(_wanted_sets(n), "set_key long, grams binary")
+
+
+def alike_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` whose n-gram sets are alike, compared in parts that each move a share of the sets."""
+    sets = write_once(docs.sparkSession, sets_of(docs, classes, pairs, n), "ngram-sets")
+    sizes = classes.select(F.col("set_key").alias("a"), "n_shingles")
+    moved = pairs.join(sizes, "a").agg(F.sum("n_shingles")).first()[0] or 0
+    parts = max(1, round(PARTS * moved / (sizes.agg(F.sum("n_shingles")).first()[0] or 1)))
+    left = sets.select(F.col("set_key").alias("a"), "grams")
+    right = sets.select(F.col("set_key").alias("b"), F.col("grams").alias("other_grams"))
+    good = []
+    for part in range(parts):
+        here = F.pmod(F.xxhash64("a"), F.lit(parts)) == part
+        own = pairs.where(here)
+        others = right.join(own.select("b").distinct(), "b", "left_semi")
+        compared = own.join(left.where(here), "a").join(others, "b").select("a", "b", "grams", "other_grams")
+        good.append(write_once(docs.sparkSession, compared.mapInArrow(partial(_alike, percent=percent), "a long, b long"), "ngram-links"))
+    return reduce(DataFrame.union, good)
 
 
 def linked_sets(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
@@ -252,11 +273,7 @@ def linked_sets(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> Da
         pairs = ordered.mapInArrow(partial(_tree_pairs, every=every, percent=percent), "a long, b long").distinct()
         pairs = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
         pairs = write_once(spark, pairs, "ngram-pairs")
-        sets = write_once(spark, sets_of(docs, classes, pairs, n), "ngram-sets")
-        left = sets.select(F.col("set_key").alias("a"), "grams")
-        right = sets.select(F.col("set_key").alias("b"), F.col("grams").alias("other_grams"))
-        compared = pairs.join(left, "a").join(right, "b").select("a", "b", "grams", "other_grams")
-        good = write_once(spark, compared.mapInArrow(partial(_alike, percent=percent), "a long, b long"), "ngram-links")
+        good = settled(spark, "ngram-links", partial(alike_pairs, docs, classes, pairs, n, percent))
         tested = pairs if tested is None else tested.union(pairs)
         links = good if links is None else links.union(good)
         roots = connected(links)

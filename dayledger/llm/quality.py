@@ -146,7 +146,7 @@ def estimate_quality(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
             said /= said.sum(axis=1, keepdims=True)
             score[k] = np.einsum("prv,rv->p", chosen, np.log(said)) + np.log((weight.sum() + 1) / (counts.sum() + 2))
         new = 1 / (1 + np.exp(np.clip(score[0] - score[1], -500, 500)))
-        if np.abs(new - good).max() < 1e-7:
+        if np.abs(new - good).max(initial=0) < 1e-7:
             break
         good = new
     return good

@@ -6,7 +6,8 @@ Both name the response in WARC-Refers-To and keep its target URI, date and paylo
 a digest of its own block.  Record ids are derived from the response's id, so a rerun gives the same.
 
 A response without a payload gives an empty text.  Rows that are null or no response record give
-nothing.  Repeated records give repeated derivatives.
+nothing, nor does an empty table.  A response without an id gets one from its content.  Repeated records give
+repeated derivatives.
 """
 
 from __future__ import annotations
@@ -23,11 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 CAPTURED = "1970-01-01T00:00:00Z"
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>", re.I | re.S)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
-LINK = re.compile(r"""<a\s[^>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|footer|header|blockquote|pre|title)\b[^>]*>", re.I)
-TAG = re.compile(r"""</?[a-z!?](?:[^>"']|"[^"]*"|'[^']*')*+>|</?[a-z!?][^>]*>""", re.I)
+# What is never closed reaches to the end of the page, and a tag ends before the next one begins.  Each pattern
+# therefore reads a page once, whatever it holds.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
+TITLE = re.compile(r"<title\b[^<>]*>(.*?)(?:</title|\Z)", re.I | re.S)
+LINK = re.compile(r"""<a\s[^<>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|footer|header|blockquote|pre|title)\b[^<>]*>", re.I)
+TAG = re.compile(r"""</?[a-z!?](?:[^<>"']|"[^"]*"|'[^']*')*+>|</?[a-z!?][^<>]*>""", re.I)
 CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 DERIVED = "record_id string, record_type string, refers_to string, target_uri string, source_digest string, block_digest string, block string, record binary"
 
@@ -53,9 +56,14 @@ def read_headers(data: bytes) -> tuple[str, dict[str, str], bytes]:
     return first, {name.strip(): value.strip() for name, _, value in (line.partition(":") for line in lines)}, rest
 
 
+def field(headers: dict[str, str], name: str, default: str = "") -> str:
+    """The value of a header, whose name may be written in any case."""
+    return next((value for known, value in headers.items() if known.lower() == name.lower()), default)
+
+
 def read_record(record: bytes) -> tuple[dict[str, str], bytes]:
     _, headers, rest = read_headers(record)
-    return headers, rest[: int(headers.get("Content-Length", 0))]
+    return headers, rest[: int(field(headers, "Content-Length", "0"))]
 
 
 def page_text(page: str) -> str:
@@ -68,10 +76,10 @@ def page_text(page: str) -> str:
 def derived(record: bytes) -> list[dict[str, object]]:
     """The metadata and the conversion record of a response; nothing for other records."""
     source, block = read_record(record)
-    if source.get("WARC-Type") != "response":
+    if field(source, "WARC-Type") != "response":
         return []
     status, http, payload = read_headers(block)
-    charset = CHARSET.search(http.get("Content-Type", ""))
+    charset = CHARSET.search(field(http, "Content-Type"))
     try:
         page = payload.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
@@ -80,19 +88,20 @@ def derived(record: bytes) -> list[dict[str, object]]:
     title = TITLE.search(visible)
     links = [html.unescape("".join(found)) for found in LINK.findall(visible)]
     about = {"warc": source, "status": status, "http": http, "title": html.unescape(title[1]).strip() if title else None, "links": links}
-    payload_digest = source.get("WARC-Payload-Digest") or digest(payload)
+    payload_digest = field(source, "WARC-Payload-Digest") or digest(payload)
+    source_id = field(source, "WARC-Record-ID") or record_id("response", digest(record))
     rows = []
     for kind, content_type, text in (
         ("metadata", "application/json", json.dumps(about, ensure_ascii=False)),
         ("conversion", "text/plain; charset=utf-8", page_text(page)),
     ):
-        own, data = record_id(kind, source["WARC-Record-ID"]), text.encode("utf-8", "replace")
+        own, data = record_id(kind, source_id), text.encode("utf-8", "replace")
         headers = {
             "WARC-Type": kind,
             "WARC-Record-ID": own,
-            "WARC-Refers-To": source["WARC-Record-ID"],
-            "WARC-Target-URI": source.get("WARC-Target-URI", ""),
-            "WARC-Date": source.get("WARC-Date", CAPTURED),
+            "WARC-Refers-To": source_id,
+            "WARC-Target-URI": field(source, "WARC-Target-URI"),
+            "WARC-Date": field(source, "WARC-Date", CAPTURED),
             "WARC-Payload-Digest": payload_digest,
             "WARC-Block-Digest": digest(data),
             "Content-Type": content_type,
