@@ -1,21 +1,23 @@
 """Fuzzy line deduplication with Spark's own functions only.
 
 Lines are compared by their letters and digits in lower case, with single spaces between words; lines
-without any are compared as they stand.  Each distinct line gets a 64-bit
-SimHash of eight blocks.  A word votes in one block only, picked by its hash, so a changed word
-disturbs two blocks at most and leaves the other blocks bit for bit as they are.  By the pigeonhole
-principle some ``BLOCKS_PER_KEY`` neighbouring blocks survive any single changed word, and most
-often several.  Lines that agree in such blocks share a key.  Two of them are linked when they share half of
-their different words and the edit distance is at most a fifth of the longer line.  Of every connected group of lines the first occurrence
-stays, in the order of document id and line number.
-
-Each line is first compared with the first line of its keys, which joins most copies.  Then all lines of a key
-that are still in different groups are compared, since short lines leave most blocks empty and unrelated ones
-share their keys.  Bitmaps of the words rule out nearly all of these pairs without their text.
-
-Blank lines and null texts have nothing to compare and stay.  Null ids come last in the order.
-Repeated rows (same id and text) are judged alike, so their first occurrence stays in each.
-Other columns than ``doc_id`` and ``text`` are passed through.
+without any are compared as they stand.  Each distinct line gets a 128-bit SimHash of sixteen blocks.  A word
+votes in one block only, picked by its hash, and with as many votes as it has characters.  So a changed word
+disturbs two blocks at most and leaves the other blocks bit for bit as they are.  By the pigeonhole principle
+the changes of a near copy leave a run of neighbouring blocks alone.  Each block that has words starts a key:
+it and the blocks after it, until they hold ``KEY_CHARS`` characters of words.  Short lines thus need more
+blocks to agree than long ones, which keeps unrelated lines that share a common word apart.  Lines of up to
+``FEW_WORDS`` words may have no block to spare; they also have a key for all words but one, in turn.
+
+Lines that share a key and have similar SimHashes are linked when their edit distance is at most a fifth of the
+longer line.  Of every connected group of lines the first occurrence stays, in the order of document id and line
+number.  Each line is first compared with the first line of its keys, which joins most copies.  Then all lines of
+a key that are still in different groups are compared.
+
+Blank lines, empty texts and null texts have nothing to compare and stay; an empty table stays empty.  Very long
+lines are compared whole.  Null ids come last in the order.  Repeated rows (same id and text) are judged alike, so
+their first occurrence stays in each.  Other columns than ``doc_id`` and ``text`` are passed through, whatever
+their names.
 """
 
 from __future__ import annotations
@@ -30,12 +32,13 @@ from dayledger.llm.frames import row_key
 from dayledger.session import settled, write_once
 
 SIMILARITY = 0.8
-BLOCKS = 8
-BLOCKS_PER_KEY = 3
-#: More blocks give keys of closer lines, whose first line is seldom an unrelated one.
-BLOCKS_OF_CLOSE_LINES = 5
-MAX_DISTANCE = 16
-SHARED_WORDS = 0.5
+BLOCKS = 16
+LEAST_BLOCKS = 3
+#: Two or three words; 14 leave half of the unrelated pairs but miss more of the lines of five or six words.
+KEY_CHARS = 10
+FEW_WORDS = 8
+#: Of 128 bits.  Of alike lines 99 in 100 differ in fewer, and of unrelated ones with a common key one in 20.
+MAX_DISTANCE = 28
 PIECE_CHARS = 8, 4
 SYMBOLS = 0xD800
 #: The growth in length from one band to the next; alike lines are in the same or neighbouring bands.
@@ -62,81 +65,91 @@ def lines_of(docs: DataFrame) -> DataFrame:
 def block_votes(block: int, half: int) -> Column:
     """Votes for four bits of a block, one in each 16 bits of the sum."""
     bits = F.shiftright("hash", 8 + 4 * half).bitwiseAND(15)
-    return F.sum(F.when(F.col("hash").bitwiseAND(BLOCKS - 1) == block, (bits * F.lit(SPREAD)).bitwiseAND(ONE_PER_LANE)).otherwise(0))
+    votes = (bits * F.lit(SPREAD)).bitwiseAND(ONE_PER_LANE) * F.col("chars_of_word")
+    return F.sum(F.when(F.col("block") == block, votes).otherwise(0))
 
 
-def block_sizes(half: int) -> Column:
-    """The number of words in four of the blocks, one in each 16 bits of the sum."""
-    block = F.col("hash").bitwiseAND(BLOCKS - 1)
-    lane = (block.bitwiseAND(3) * 16).cast("int")
-    return F.sum(F.when(F.shiftright(block, 2) == half, F.call_function("shiftleft", F.lit(1).cast("long"), lane)).otherwise(0))
+def block_sizes(quarter: int) -> Column:
+    """The characters of the words in four of the blocks, one in each 16 bits of the sum."""
+    size = F.expr("shiftleft(chars_of_word, cast(16 * (block & 3) as int))")
+    return F.sum(F.when(F.shiftright("block", 2) == quarter, size).otherwise(0))
 
 
-def fingerprint() -> Column:
-    """The SimHash: a bit is set where more than half of the words of its block vote for it."""
+def lane(column: str, i: int) -> Column:
+    return F.shiftrightunsigned(column, 16 * i).bitwiseAND(65535)
 
-    def lane(column: str, i: int) -> Column:
-        return F.shiftrightunsigned(column, 16 * i).bitwiseAND(65535)
 
-    bits = [
-        F.when(2 * lane(f"votes_{block}_{half}", i) > lane(f"sizes_{block // 4}", block % 4), F.lit(1 << (8 * block + 4 * half + i) if block < 7 or half * 4 + i < 7 else -(1 << 63))).otherwise(0)
-        for block in range(BLOCKS)
-        for half in range(2)
-        for i in range(4)
-    ]
+def fingerprint(half: int) -> Column:
+    """Eight blocks of the SimHash, the first one highest: a bit is set where most votes of its block are for it."""
+    bits = []
+    for place in range(64):
+        block, bit = 8 * half + 7 - place // 8, place % 8
+        most = 2 * lane(f"votes_{block}_{bit // 4}", bit % 4) > lane(f"sizes_{block // 4}", block % 4)
+        bits.append(F.when(most, F.lit(1 << place if place < 63 else -(1 << 63))).otherwise(0))
     return reduce(Column.bitwiseOR, bits)
 
 
+def filled_blocks() -> Column:
+    """The characters in every block in four bits each, at most ``KEY_CHARS``."""
+    sizes = [F.least(lane(f"sizes_{b // 4}", b % 4), F.lit(KEY_CHARS)) for b in range(BLOCKS)]
+    return reduce(Column.bitwiseOR, [F.shiftleft(size, 4 * b) for b, size in enumerate(sizes)])
+
+
 def fingerprinted(lines: DataFrame) -> DataFrame:
-    """``row_key, rank, line_no, content, chars, n_words, simhash, word_bits``: the lines without their text.
+    """``row_key, rank, line_no, content, chars, others, high, low, filled``: the lines without their text.
 
-    ``n_words`` counts different words, and each of them sets one of the 64 ``word_bits``.
+    ``others`` has a hash of all other words for each word of a line of few words.
     """
-    keys = "row_key", "rank", "line_no", "content", "chars", "n_words"
+    keys = "row_key", "rank", "line_no", "content", "chars", "others"
     hashed = lines.withColumns({"content": F.xxhash64("line"), "chars": F.length("line"), "words": F.split("line", " ")})
-    hashed = hashed.withColumn("n_words", F.size(F.array_distinct("words")))
+    others = F.expr("transform(words, word -> aggregate(words, xxhash64(word), (rest, other) -> rest ^ xxhash64(other)))")
+    hashed = hashed.withColumn("others", F.when(F.size("words").between(2, FEW_WORDS), others))
     words = hashed.select(*keys, F.explode("words").alias("word"))
-    words = words.select(*keys, F.xxhash64("word").alias("hash"))
+    words = words.select(*keys, F.xxhash64("word").alias("hash"), F.length("word").cast("long").alias("chars_of_word"))
+    words = words.withColumn("block", F.col("hash").bitwiseAND(BLOCKS - 1))
     votes = [block_votes(b, half).alias(f"votes_{b}_{half}") for b in range(BLOCKS) for half in range(2)]
-    word_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("hash", 16).bitwiseAND(63).cast("int"))
-    sizes = [block_sizes(half).alias(f"sizes_{half}") for half in range(2)]
-    sums = words.groupBy(*keys).agg(*votes, *sizes, F.bit_or(word_bit).alias("word_bits"))
-    return sums.select(*keys, fingerprint().alias("simhash"), "word_bits")
+    sizes = [block_sizes(quarter).alias(f"sizes_{quarter}") for quarter in range(BLOCKS // 4)]
+    sums = words.groupBy(*keys).agg(*votes, *sizes)
+    return sums.select(*keys, fingerprint(0).alias("high"), fingerprint(1).alias("low"), filled_blocks().alias("filled"))
 
 
-def block_keys(width: int) -> Column:
-    """The values of every ``width`` neighbouring blocks, each with its place."""
-    turned = [
-        F.shiftleft("simhash", 8 * i).bitwiseOR(F.shiftrightunsigned("simhash", 64 - 8 * i)) if i else F.col("simhash")
-        for i in range(BLOCKS)
-    ]
-    return F.array(*(F.shiftrightunsigned(bits, 64 - 8 * width) * BLOCKS + i for i, bits in enumerate(turned)))
+def keyed(contents: DataFrame) -> DataFrame:
+    """``key`` and ``content``: the runs of blocks of each distinct line, and all words but one of a short line."""
+    digits = F.concat(*(F.lpad(F.hex(half), 16, "0") for half in ("high", "low", "high", "low")))
+    starts = contents.select("content", "filled", digits.alias("digits"), F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("start"))
+    turned = F.expr("shiftrightunsigned(filled, 4 * start) | shiftleft(filled, 64 - 4 * start)")
+    runs = starts.withColumn("turned", turned).where("turned & 15 > 0")
+    held = [F.shiftrightunsigned("turned", 4 * i).bitwiseAND(15) for i in range(BLOCKS)]
+    short = [(reduce(Column.__add__, held[:n]) < KEY_CHARS).cast("int") for n in range(LEAST_BLOCKS, BLOCKS)]
+    runs = runs.withColumn("n_blocks", LEAST_BLOCKS + reduce(Column.__add__, short))
+    runs = runs.select(F.expr("xxhash64(start, substring(digits, 2 * start + 1, 2 * n_blocks))").alias("key"), "content")
+    return runs.union(contents.select(F.explode(F.array_distinct("others")).alias("key"), "content"))
 
 
-def may_be_alike(a: str, b: str) -> str:
-    """Whether the fingerprints, lengths and words of two lines allow them to be alike.
+def shared_keys(contents: DataFrame) -> DataFrame:
+    """``key``, ``content`` and the key's ``first`` content, for keys that several distinct lines have."""
+    keys = keyed(contents).repartition("key")
+    firsts = keys.groupBy("key").agg(F.min("content").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return keys.join(firsts.drop("n").hint("shuffle_hash"), "key")
 
-    A word bit that only one line has stands for at least one word that the other lacks.
-    """
-    shared = [f"{x}.n_words - bit_count({x}.word_bits & ~{y}.word_bits)" for x, y in ((a, b), (b, a))]
+
+def may_be_alike(a: str, b: str) -> str:
+    """Whether the lengths and fingerprints of two lines allow them to be alike."""
     return (
         f"least({a}.chars, {b}.chars) >= {SIMILARITY} * greatest({a}.chars, {b}.chars)"
-        f" and bit_count({a}.simhash ^ {b}.simhash) <= {MAX_DISTANCE}"
-        f" and least({', '.join(shared)}) >= {SHARED_WORDS} * greatest({a}.n_words, {b}.n_words)"
+        f" and bit_count({a}.high ^ {b}.high) + bit_count({a}.low ^ {b}.low) <= {MAX_DISTANCE}"
     )
 
 
-def first_pairs(contents: DataFrame) -> DataFrame:
+def first_pairs(contents: DataFrame, shared: DataFrame) -> DataFrame:
     """Pairs ``a`` > ``b`` of each distinct line with the first one of its keys."""
-    line = F.struct("content", "chars", "n_words", "simhash", "word_bits").alias("line")
-    keys = F.concat(block_keys(BLOCKS_PER_KEY), F.transform(block_keys(BLOCKS_OF_CLOSE_LINES), lambda key: -1 - key))
-    keyed = contents.select(line, F.explode(keys).alias("key")).repartition("key")
-    firsts = keyed.groupBy("key").agg(F.min("line").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = keyed.join(firsts, "key").where("line.content != first.content").where(may_be_alike("line", "first"))
-    return pairs.select(F.col("line.content").alias("a"), F.col("first.content").alias("b")).distinct()
+    pairs = shared.where("content != first").select(F.col("content").alias("a"), F.col("first").alias("b")).distinct()
+    line = F.struct("chars", "high", "low")
+    lines = contents.select(F.col("content").alias("a"), line.alias("x")), contents.select(F.col("content").alias("b"), line.alias("y"))
+    return pairs.join(lines[0], "a").join(lines[1], "b").where(may_be_alike("x", "y")).select("a", "b")
 
 
-def other_pairs(contents: DataFrame, roots: DataFrame) -> DataFrame:
+def other_pairs(contents: DataFrame, shared: DataFrame, roots: DataFrame) -> DataFrame:
     """Pairs ``a`` > ``b`` of all lines that share a key and are in different groups.
 
     The largest group of a key is only compared with the others, so a group of very many copies is not
@@ -144,14 +157,14 @@ def other_pairs(contents: DataFrame, roots: DataFrame) -> DataFrame:
     """
     rooted = contents.join(roots.withColumnRenamed("node", "content"), "content", "left")
     rooted = rooted.withColumns({"root": F.coalesce("root", "content"), "band": F.floor(F.log(BAND, F.col("chars")))})
-    line = F.struct("content", "chars", "n_words", "simhash", "word_bits", "root").alias("line")
-    keyed = rooted.select(line, "band", F.explode(block_keys(BLOCKS_PER_KEY)).alias("key")).repartition("key")
-    sizes = keyed.groupBy("key", F.col("line.root").alias("root")).agg(F.count("*").alias("n"))
+    line = F.struct("content", "chars", "high", "low", "root").alias("line")
+    lines = shared.select("key", "content").join(rooted, "content").select("key", line, "band").repartition("key")
+    sizes = lines.groupBy("key", F.col("line.root").alias("root")).agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"))
-    keyed = keyed.join(largest.where("groups > 1").drop("groups"), "key")
-    some = keyed.where("line.root != largest").withColumn("band", F.explode(F.expr("array(band - 1, band, band + 1)")))
+    lines = lines.join(largest.where("groups > 1").drop("groups"), "key")
+    some = lines.where("line.root != largest").withColumn("band", F.explode(F.expr("array(band - 1, band, band + 1)")))
     pairs = some.alias("x").join(
-        keyed.alias("y"),
+        lines.alias("y"),
         F.expr(
             "x.key = y.key and x.band = y.band and x.line.root != y.line.root"
             f" and (y.line.root = y.largest or x.line.content > y.line.content) and {may_be_alike('x.line', 'y.line')}"
@@ -164,14 +177,15 @@ def other_pairs(contents: DataFrame, roots: DataFrame) -> DataFrame:
 def linked_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``node`` and ``root`` of the groups of distinct lines within the edit distance of one another."""
     spark = docs.sparkSession
-    firsts = [F.first(c).alias(c) for c in ("chars", "n_words", "simhash", "word_bits")]
+    firsts = [F.first(c).alias(c) for c in ("chars", "high", "low", "filled", "others")]
     contents = lines.groupBy("content").agg(*firsts, F.min(F.struct("row_key", "line_no")).alias("sample"))
     contents = write_once(spark, contents, "distinct-lines")
-    tested = write_once(spark, first_pairs(contents), "line-pairs")
-    links = write_once(spark, alike_pairs(docs, contents, tested), "line-links")
-    others = other_pairs(contents, connected(links)).join(tested, ["a", "b"], "left_anti")
+    shared = write_once(spark, shared_keys(contents), "shared-keys")
+    tested = write_once(spark, first_pairs(contents, shared), "line-pairs")
+    links = settled(spark, "line-links", partial(alike_pairs, docs, contents, tested))
+    others = other_pairs(contents, shared, connected(links)).join(tested, ["a", "b"], "left_anti")
     others = write_once(spark, others, "line-pairs")
-    return connected(links.union(alike_pairs(docs, contents, others)))
+    return connected(links.union(settled(spark, "line-links", partial(alike_pairs, docs, contents, others))))
 
 
 def alike_pairs(docs: DataFrame, contents: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -188,15 +202,12 @@ def alike_pairs(docs: DataFrame, contents: DataFrame, pairs: DataFrame) -> DataF
 
 
 def alike() -> str:
-    """Whether ``left`` and ``right`` share enough words and are within the edit distance.
+    """Whether ``left`` and ``right`` are within the edit distance.
 
     Most pairs within it are settled by the much shorter sequences of their word pieces; only the others are
     compared character by character.
     """
-    words = "split(left, ' ')", "split(right, ' ')"
-    most = ", ".join(f"size(array_distinct({side}))" for side in words)
-    shared = f"size(array_intersect({', '.join(words)})) >= {SHARED_WORDS} * greatest({most})"
-    return f"{shared} and ({' or '.join(map(near_in_pieces, PIECE_CHARS))} or levenshtein(left, right, {room()}) >= 0)"
+    return f"{' or '.join(map(near_in_pieces, PIECE_CHARS))} or levenshtein(left, right, {room()}) >= 0"
 
 
 def room(chars: int = 1) -> str:
@@ -238,12 +249,12 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``; documents that lose all they had are left out."""
-    keyed = docs.withColumn("_row_key", row_key())
-    joined = keyed.join(repeated_lines(docs).toDF("_row_key", "_repeated").hint("shuffle_hash"), "_row_key", "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_repeated", i))
-    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    changed = joined.withColumn("text", text).where("_repeated is null or trim(text) != ''")
-    return changed.select(*docs.columns)
+    packed = docs.select(F.struct("*").alias("doc"), row_key().alias("row_key"))
+    joined = packed.join(repeated_lines(docs).hint("shuffle_hash"), "row_key", "left")
+    kept = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("repeated", i)), "\n")
+    text = F.when(F.col("repeated").isNull(), F.col("doc.text")).otherwise(kept)
+    changed = joined.select(F.col("doc").withField("text", text).alias("doc"), "repeated")
+    return changed.where("repeated is null or trim(doc.text) != ''").select("doc.*")
 
 
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
