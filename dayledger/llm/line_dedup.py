@@ -37,6 +37,10 @@ LEAST_BLOCKS = 3
 #: Two or three words; 14 leave half of the unrelated pairs but miss more of the lines of five or six words.
 KEY_CHARS = 10
 FEW_WORDS = 8
+#: What 16 bits of a signed sum can hold.  In longer lines each different word has one vote, and from
+#: ``HUGE_LINE`` characters on an even share of the words votes, picked by their hashes.
+LANE_ROOM = 32767
+HUGE_LINE = 1 << 20
 #: Of 128 bits.  Of alike lines 99 in 100 differ in fewer, and of unrelated ones with a common key one in 20.
 MAX_DISTANCE = 28
 PIECE_CHARS = 8, 4
@@ -104,8 +108,10 @@ def fingerprinted(lines: DataFrame) -> DataFrame:
     hashed = lines.withColumns({"content": F.xxhash64("line"), "chars": F.length("line"), "words": F.split("line", " ")})
     others = F.expr("transform(words, word -> aggregate(words, xxhash64(word), (rest, other) -> rest ^ xxhash64(other)))")
     hashed = hashed.withColumn("others", F.when(F.size("words").between(2, FEW_WORDS), others))
-    words = hashed.select(*keys, F.explode("words").alias("word"))
-    words = words.select(*keys, F.xxhash64("word").alias("hash"), F.length("word").cast("long").alias("chars_of_word"))
+    words = hashed.select(*keys, F.explode(F.when(F.col("chars") > LANE_ROOM, F.array_distinct("words")).otherwise(F.col("words"))).alias("word"))
+    picked = F.expr(f"pmod(shiftrightunsigned(xxhash64(word), 32), 1 + chars div {HUGE_LINE}) = 0").cast("long")
+    votes_of_word = F.when(F.col("chars") > LANE_ROOM, picked).otherwise(F.length("word").cast("long"))
+    words = words.select(*keys, F.xxhash64("word").alias("hash"), votes_of_word.alias("chars_of_word"))
     words = words.withColumn("block", F.col("hash").bitwiseAND(BLOCKS - 1))
     votes = [block_votes(b, half).alias(f"votes_{b}_{half}") for b in range(BLOCKS) for half in range(2)]
     sizes = [block_sizes(quarter).alias(f"sizes_{quarter}") for quarter in range(BLOCKS // 4)]

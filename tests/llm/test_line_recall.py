@@ -53,3 +53,9 @@ def test_columns_named_like_the_steps_and_a_very_long_line(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, row_key int, repeated string")
     left = sorted(map(tuple, line_dedup.without_repeated_lines(docs).collect()))
     assert left == [rows[0], (2, "another line", 6, "y")]
+
+
+def test_huge_lines_of_one_word(spark):
+    rows = [(i, line) for i, line in enumerate(["again " * 200_000, "again " * 200_000, "x" * 3_000_000, "x" * 3_000_000])]
+    left = line_dedup.without_repeated_lines(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(row.doc_id for row in left.select("doc_id").collect()) == [0, 2]
