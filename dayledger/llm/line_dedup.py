@@ -37,10 +37,11 @@ LEAST_BLOCKS = 3
 #: Two or three words; 14 leave half of the unrelated pairs but miss more of the lines of five or six words.
 KEY_CHARS = 10
 FEW_WORDS = 8
-#: What 16 bits of a signed sum can hold.  In longer lines each different word has one vote, and from
+#: What a lane of 16 bits can hold below its guard bit.  In longer lines each different word has one vote, and from
 #: ``HUGE_LINE`` characters on an even share of the words votes, picked by their hashes.
-LANE_ROOM = 32767
-HUGE_LINE = 1 << 20
+GUARD_BIT = 14
+LANE_ROOM = (1 << GUARD_BIT) - 1
+HUGE_LINE = 1 << 19
 #: Of 128 bits.  Of alike lines 99 in 100 differ in fewer, and of unrelated ones with a common key one in 20.
 MAX_DISTANCE = 28
 PIECE_CHARS = 8, 4
@@ -51,6 +52,7 @@ LAST_ID = (1 << 63) - 1
 #: A product with SPREAD moves bit i of a four-bit number to bit 16 * i, where ONE_PER_LANE keeps it.
 SPREAD = 1 | 1 << 15 | 1 << 30 | 1 << 45
 ONE_PER_LANE = 1 | 1 << 16 | 1 << 32 | 1 << 48
+GUARD = ONE_PER_LANE << GUARD_BIT
 
 
 def normalised(line: str) -> Column:
@@ -70,27 +72,37 @@ def block_votes(block: int, half: int) -> Column:
     """Votes for four bits of a block, one in each 16 bits of the sum."""
     bits = F.shiftright("hash", 8 + 4 * half).bitwiseAND(15)
     votes = (bits * F.lit(SPREAD)).bitwiseAND(ONE_PER_LANE) * F.col("chars_of_word")
-    return F.sum(F.when(F.col("block") == block, votes).otherwise(0))
+    return F.coalesce(F.sum(F.when(F.col("block") == block, votes).otherwise(0)), F.lit(0))
 
 
 def block_sizes(quarter: int) -> Column:
     """The characters of the words in four of the blocks, one in each 16 bits of the sum."""
     size = F.expr("shiftleft(chars_of_word, cast(16 * (block & 3) as int))")
-    return F.sum(F.when(F.shiftright("block", 2) == quarter, size).otherwise(0))
+    return F.coalesce(F.sum(F.when(F.shiftright("block", 2) == quarter, size).otherwise(0)), F.lit(0))
 
 
 def lane(column: str, i: int) -> Column:
     return F.shiftrightunsigned(column, 16 * i).bitwiseAND(65535)
 
 
+def majority(block: int, half: int) -> Column:
+    """For four bits of a block, ``GUARD``'s bit of the lane where most votes are for them.
+
+    Taking all four at once keeps the generated code small enough to be compiled.
+    """
+    least = F.shiftrightunsigned(lane(f"sizes_{block // 4}", block % 4), 1) + 1
+    return (F.col(f"votes_{block}_{half}").bitwiseOR(F.lit(GUARD)) - least * F.lit(ONE_PER_LANE)).bitwiseAND(F.lit(GUARD))
+
+
 def fingerprint(half: int) -> Column:
     """Eight blocks of the SimHash, the first one highest: a bit is set where most votes of its block are for it."""
-    bits = []
-    for place in range(64):
-        block, bit = 8 * half + 7 - place // 8, place % 8
-        most = 2 * lane(f"votes_{block}_{bit // 4}", bit % 4) > lane(f"sizes_{block // 4}", block % 4)
-        bits.append(F.when(most, F.lit(1 << place if place < 63 else -(1 << 63))).otherwise(0))
-    return reduce(Column.bitwiseOR, bits)
+    fours = F.array(*(f"votes_{block}_{part}" for block in range(8 * half, 8 * half + 8) for part in (1, 0)))
+
+    def append(bits: Column, most: Column) -> Column:
+        four = (F.shiftrightunsigned(most, GUARD_BIT + 15 * i).bitwiseAND(1 << i) for i in range(4))
+        return reduce(Column.bitwiseOR, four, F.shiftleft(bits, 4))
+
+    return F.aggregate(fours, F.lit(0).cast("long"), append)
 
 
 def filled_blocks() -> Column:
@@ -116,7 +128,9 @@ def fingerprinted(lines: DataFrame) -> DataFrame:
     votes = [block_votes(b, half).alias(f"votes_{b}_{half}") for b in range(BLOCKS) for half in range(2)]
     sizes = [block_sizes(quarter).alias(f"sizes_{quarter}") for quarter in range(BLOCKS // 4)]
     sums = words.groupBy(*keys).agg(*votes, *sizes)
-    return sums.select(*keys, fingerprint(0).alias("high"), fingerprint(1).alias("low"), filled_blocks().alias("filled"))
+    most = [majority(b, half).alias(f"votes_{b}_{half}") for b in range(BLOCKS) for half in range(2)]
+    bits = sums.select(*keys, *most, filled_blocks().alias("filled"))
+    return bits.select(*keys, fingerprint(0).alias("high"), fingerprint(1).alias("low"), "filled")
 
 
 def keyed(contents: DataFrame) -> DataFrame:
