@@ -2,11 +2,13 @@
 
 The vocabulary shows where encodings can be cut: when no piece holds a space mark behind another
 character, no token spans the step from a word to the space behind it, whatever stands before.
-Texts are therefore counted word by word with remembered counts.  A text longer than
-``chunk_chars`` is first cut near every ``chunk_chars`` characters: the text around the cut is
-encoded twice, once with and once without what stands before it, and the chunks are spliced at the
-first boundary that both encodings share and the vocabulary proves stable.  When the overlap
-holds none, it is doubled, up to the end of the text.
+Texts of up to about ``chunk_chars`` characters are therefore counted word by word with remembered counts.
+
+A longer text is encoded in chunks of that size, each reaching ``overlap`` characters into the next one.  Where
+two chunks overlap, they are spliced at the first token boundary that both encodings share and the vocabulary
+proves stable: tokens before it are counted in the left chunk and the others in the right one.  When the overlap
+holds none, it is doubled and both chunks are encoded again, up to the end of the text.  So a very long text
+takes memory for two chunks, unless it has no words to part.
 
 A null text counts as empty (0 tokens); a model whose pieces do span such steps is given every text
 whole.  Repeated rows are counted one by one; columns other than ``doc_id`` and ``text`` are ignored.
@@ -15,6 +17,7 @@ whole.  Repeated rows are counted one by one; columns other than ``doc_id`` and
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -53,39 +56,43 @@ class TokenCounter(dict):
         if not self.cuts_are_stable:
             return len(self.model.encode(text))
         text = text.replace(MARK, " ")
-        total = start = 0
-        while len(text) - start > self.chunk_chars + self.overlap:
-            cut = self.common_boundary(text, start, start + self.chunk_chars)
-            if cut is None:
-                break
-            total += self.count_chunk(text[start:cut])
-            start = cut + 1  # the encoder itself puts one space before a text
-        return total + self.count_chunk(text[start:])
-
-    def count_chunk(self, text: str) -> int:
+        return self.count_words(text) if len(text) <= self.chunk_chars + self.overlap else self.count_spliced(text)
+
+    def count_words(self, text: str) -> int:
+        """Tokens of a text, from the remembered counts of its words."""
         if not text:
             return 0
         if "  " in text or text[0] == " " or text[-1] == " ":
             return sum(map(self.__getitem__, UNIT.findall(" " + text)))
         return sum(map(self.__getitem__, text.split(" ")))
 
-    def boundaries(self, text: str, low: int, high: int) -> set[int]:
-        """Where tokens of ``text[low:high]`` begin when it is encoded on its own."""
-        encoded = self.model.encode(text[low:high], return_type="proto")
-        return {low + piece.begin for piece in encoded.pieces}
-
-    def common_boundary(self, text: str, start: int, near: int) -> int | None:
-        """The first stable boundary behind ``near`` that encodings from either side agree on."""
-        reach = self.overlap
-        while True:
-            high = min(near + reach, len(text))
-            shared = self.boundaries(text, max(start, near - reach), high) & self.boundaries(text, near, high)
-            stable = [p for p in shared if near < p < high - 1 and text[p] == " " != text[p - 1]]
-            if stable:
-                return min(stable)
-            if high == len(text):
-                return None
-            reach *= 2
+    def count_spliced(self, text: str) -> int:
+        """Tokens of a long text, from the encodings of overlapping chunks."""
+        total = splice = low = 0
+        near = self.chunk_chars
+        left = self.encoded(text, low, near + self.overlap)
+        while near + self.overlap < len(text):
+            reach = self.overlap
+            right = self.encoded(text, near, near + self.chunk_chars + reach)
+            while (cut := common_boundary(text, left, right, near + reach)) is None:
+                if near + reach >= len(text):
+                    return total + len(left) - bisect_left(left, splice)
+                reach *= 2
+                left = self.encoded(text, low, near + reach)
+                right = self.encoded(text, near, near + self.chunk_chars + reach)
+            total += bisect_left(left, cut) - bisect_left(left, splice)
+            splice, low, near, left = cut, near, max(near + self.chunk_chars, cut), right
+        return total + len(left) - bisect_left(left, splice)
+
+    def encoded(self, text: str, low: int, high: int) -> list[int]:
+        """Where in ``text`` each token of ``text[low:high]`` begins when that part is encoded on its own."""
+        return [low + begin for begin, _ in self.model.encode(text[low:high], return_type="offset_mapping")["offsets"]]
+
+
+def common_boundary(text: str, left: list[int], right: list[int], high: int) -> int | None:
+    """The first place before ``high`` where a token begins in both encodings and a word ends."""
+    shared = set(right[: bisect_left(right, high)]).intersection(left[bisect_left(left, right[0]) :])
+    return min((p for p in shared if p > right[0] and text[p] == " " != text[p - 1]), default=None)
 
 
 def token_counts(docs: DataFrame, model: str = MODEL, limit: int = 4096) -> DataFrame:
