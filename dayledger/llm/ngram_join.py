@@ -1,14 +1,15 @@
 """Documents whose sets of word n-grams are alike, joined through R-trees of count vectors.
 
-An n-gram set becomes a point: its n-grams are hashed into ``GROUPS`` groups and counted.  Two sets
-share at most the sum of the smaller counts, and the same holds between a set and the largest
-counts in a box, so an R-tree over the points leaves out whole boxes that cannot reach the
-similarity asked for.  Pairs that pass are verified on the n-gram sets themselves.
+An n-gram set becomes a point: its n-grams are hashed into groups and counted.  Two sets share at most
+the sum of the smaller counts, and the same holds between a set and the largest counts in a box, so an
+R-tree over the points leaves out whole boxes that cannot reach the similarity asked for.  Larger sets
+have more groups, so that unrelated sets are told apart at any size; a larger set is folded to the groups
+of a smaller one to compare them.  Pairs that pass are verified on the n-gram sets themselves.
 
 Points only need comparing where they can be alike: two sets that are share one of their first
 ``(1 - similarity) * size + 1`` n-grams in any fixed order.  Each n-gram is a bucket of the sets that
 have it so early; n-grams of many documents are put last in the order, which keeps buckets small
-without leaving a pair out.  A bucket has one tree.
+without leaving a pair out.  A bucket has one tree for each number of groups.
 
 Only the connected groups are asked for, so a group of copies is not compared pair by pair.  Equal sets are
 one point.  First each point is verified against its nearest neighbour in the tree, then against the nearest
@@ -36,12 +37,15 @@ from dayledger.session import settled, write_once
 
 WORDS = 4
 PERCENT = 85
-#: More groups tell longer documents apart before their n-grams are compared: 128 do so up to some 4,000 words.
-GROUPS = 128
+#: Groups hold one or two n-grams each, from the least to the most groups.  The most still tell sets of 100,000 apart.
+LEAST_GROUPS, MOST_GROUPS = 64, 4096
+PER_GROUP = 2
+COUNT = np.uint16
 LEAF = 32
 COMMON_SHARE = 1000
 #: Pairs are compared in parts that each move about one in ``PARTS`` of all n-grams, to spare the disks.
 PARTS = 4
+FEW_SAMPLES = 500_000
 PROFILE = "doc_id long, row_key long, set_key long, n_shingles long, early array<long>, counts binary"
 
 
@@ -57,6 +61,16 @@ def shingles(block: Block, n: int) -> Iterator[np.ndarray]:
             yield rolling.slices(np.array([low]), np.array([high]))[: high > low]
 
 
+def groups_for(size: int) -> int:
+    """The number of groups, a power of two, that a set of ``size`` n-grams is counted in."""
+    return min(max(LEAST_GROUPS, 1 << (max(size - 1, 0) // PER_GROUP).bit_length()), MOST_GROUPS)
+
+
+def folded(counts: np.ndarray, groups: int) -> np.ndarray:
+    """Counts in fewer groups, as if the n-grams had been counted in these."""
+    return counts if len(counts) == groups else counts.reshape(-1, groups).sum(axis=0, dtype=np.int32)
+
+
 def common_shingles(docs: DataFrame, n: int) -> np.ndarray:
     """N-grams that about one in ``COMMON_SHARE`` documents or more have; there are at most
     ``COMMON_SHARE`` times as many as an average document has."""
@@ -90,9 +104,10 @@ def profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     at = np.minimum(np.searchsorted(common, grams), max(len(common) - 1, 0))
                     late = common[at] == grams if len(common) else np.zeros(size, bool)
                     early = np.concatenate([grams[~late], grams[late]])[: size - (percent * size + 99) // 100 + 1]
-                    counts = np.bincount((grams >> np.uint64(7)).astype(np.int64) % GROUPS, minlength=GROUPS)
+                    groups = groups_for(size)
+                    counts = np.bincount((grams >> np.uint64(7)).astype(np.int64) % groups, minlength=groups)
                     key = mix(mix(grams).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0]
-                    rows.append((key, size, early.view(np.int64), counts.astype(np.int32).tobytes()))
+                    rows.append((key, size, early.view(np.int64), counts.astype(COUNT).tobytes()))
             keys, sizes, early, counts = zip(*rows, strict=True) if rows else [[]] * 4
             columns = pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(list(early), pa.list_(pa.int64()))
             names = ["doc_id", "row_key", "set_key", "n_shingles", "early", "counts"]
@@ -189,19 +204,46 @@ def candidate_pairs(counts: np.ndarray, groups: np.ndarray | None, every: bool,
     return tree.order[np.concatenate(found, axis=1)]
 
 
+def near_pairs(counts: list[np.ndarray], groups: np.ndarray | None, every: bool, percent: int) -> np.ndarray:
+    """``candidate_pairs`` of the points of a bucket, looked for among those near in size."""
+    sizes = np.array([own.sum() for own in counts], np.int64)
+    widths, found = np.array([len(own) for own in counts]), [np.zeros((2, 0), np.int64)]
+    for width in np.unique(widths).tolist():
+        # larger sets than this have too many n-grams for those counted in ``width`` groups
+        reached = (widths == width) | ((widths > width) & (percent * sizes <= 100 * PER_GROUP * width))
+        points = np.flatnonzero(reached)
+        if len(points) > 1:
+            level = np.stack([folded(counts[i], width) for i in points])
+            pairs = points[candidate_pairs(level, None if groups is None else groups[points], every, percent)]
+            found.append(pairs[:, (widths[pairs] == width).any(axis=0)])
+    return np.concatenate(found, axis=1)
+
+
+def near_twos(counts: list[np.ndarray], firsts: np.ndarray, percent: int) -> np.ndarray:
+    """Those of ``firsts`` whose point may be alike the next one."""
+    widths = np.array([min(len(counts[i]), len(counts[i + 1])) for i in firsts.tolist()], np.int64)
+    near = [firsts[:0]]
+    for width in np.unique(widths).tolist():
+        own = firsts[widths == width]
+        for part in np.array_split(own, 1 + len(own) * width // (1 << 20)):
+            a, b = (np.stack([folded(counts[i], width) for i in (part + k).tolist()]) for k in (0, 1))
+            shared, sizes = np.minimum(a, b).sum(axis=1), a.sum(axis=1) + b.sum(axis=1)
+            near.append(part[(100 + percent) * shared >= percent * sizes])
+    return np.concatenate(near)
+
+
 def _tree_pairs(batches: Iterator[pa.RecordBatch], every: bool, percent: int) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, "bucket", 4 << 20):
         buckets, keys = table["bucket"].to_numpy(), table["set_key"].to_numpy()
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
+        counts = [np.frombuffer(own, COUNT) for own in table["counts"].to_pylist()]
         roots = table["root"].to_numpy() if "root" in table.column_names else None
         edges = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1], [True]]))
-        found = []
+        twos = near_twos(counts, edges[:-1][np.diff(edges) == 2], percent)
+        found = [np.stack([twos, twos + 1])]
         for low, high in zip(edges.tolist(), edges[1:].tolist(), strict=False):
-            if high - low == 2:
-                found.append(np.array([[low], [low + 1]]))
-            elif high - low > 2:
-                found.append(low + candidate_pairs(counts[low:high], None if roots is None else roots[low:high], every, percent))
-        pairs = np.sort(keys[np.concatenate(found, axis=1)] if found else np.zeros((2, 0), np.int64), axis=0)
+            if high - low > 2:
+                found.append(low + near_pairs(counts[low:high], None if roots is None else roots[low:high], every, percent))
+        pairs = np.sort(keys[np.concatenate(found, axis=1)], axis=0)
         pairs = np.unique(pairs, axis=1)
         yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
@@ -229,9 +271,11 @@ def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
 def sets_of(docs: DataFrame, classes: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
     """``set_key`` and ``grams`` of the sets in ``pairs``, from the text of one document for each."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    samples = wanted.join(classes.select("set_key", "row_key"), "set_key")
-    texts = docs.select(row_key().alias("row_key"), "text").join(samples.hint("shuffle_hash"), "row_key")
-    once = texts.dropDuplicates(["row_key"]).select("set_key", "text")  # where they are, as they are dealt by that key
+    samples = write_once(docs.sparkSession, wanted.join(classes.select("set_key", "row_key"), "set_key"), "ngram-samples")
+    # a few samples go to the texts, so that only the texts they name are moved
+    way = "broadcast" if samples.count() <= FEW_SAMPLES else "shuffle_hash"
+    texts = docs.select(row_key().alias("row_key"), "text").join(samples.hint(way), "row_key")
+    once = texts.dropDuplicates(["row_key"]).select("set_key", "text")
     return once.mapInArrow(_wanted_sets(n), "set_key long, grams binary")
 
 
@@ -259,7 +303,7 @@ def linked_sets(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> Da
     early = classes.select("set_key", "n_shingles", F.explode("early").alias("gram"))
     early = early.repartition("gram").sortWithinPartitions("gram", "n_shingles")
     buckets = early.mapInArrow(partial(_buckets, percent=percent), "bucket long, set_key long").distinct()
-    buckets = write_once(spark, buckets.join(classes.select("set_key", "counts"), "set_key"), "ngram-buckets")
+    buckets = write_once(spark, buckets, "ngram-buckets")
 
     tested = links = roots = None
     for every in (False, False, True):
@@ -267,9 +311,11 @@ def linked_sets(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> Da
         if roots is not None:
             rooted = buckets.join(roots.select(F.col("node").alias("set_key"), "root"), "set_key", "left")
             rooted = rooted.withColumn("root", F.coalesce("root", "set_key"))
-            several = rooted.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("several")).where("several")
-            open_buckets = rooted.join(several.select("bucket"), "bucket", "left_semi")
-        ordered = open_buckets.repartition("bucket").sortWithinPartitions("bucket", "set_key")
+            # the only pair of two sets was looked at in the first turn
+            several = rooted.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("several"), F.count("*").alias("n"))
+            open_buckets = rooted.join(several.where("several and n > 2").select("bucket"), "bucket", "left_semi")
+        # counts come last: a join by bucket just before the trees could leave a bucket's sets in several tasks
+        ordered = open_buckets.join(classes.select("set_key", "counts"), "set_key").repartition("bucket").sortWithinPartitions("bucket", "set_key")
         pairs = ordered.mapInArrow(partial(_tree_pairs, every=every, percent=percent), "a long, b long").distinct()
         pairs = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
         pairs = write_once(spark, pairs, "ngram-pairs")
