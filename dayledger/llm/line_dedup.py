@@ -47,7 +47,9 @@ MAX_DISTANCE = 28
 PIECE_CHARS = 8, 4
 SYMBOLS = 0xD800
 #: The growth in length from one band to the next; alike lines are in the same or neighbouring bands.
-BAND = 1.3
+BAND = 3
+#: The keys are gone through in so many parts, to spare the disks.
+PARTS = 4
 LAST_ID = (1 << 63) - 1
 #: A product with SPREAD moves bit i of a four-bit number to bit 16 * i, where ONE_PER_LANE keeps it.
 SPREAD = 1 | 1 << 15 | 1 << 30 | 1 << 45
@@ -175,23 +177,37 @@ def other_pairs(contents: DataFrame, shared: DataFrame, roots: DataFrame) -> Dat
     The largest group of a key is only compared with the others, so a group of very many copies is not
     gone through pair by pair.
     """
+    spark = contents.sparkSession
     rooted = contents.join(roots.withColumnRenamed("node", "content"), "content", "left")
-    rooted = rooted.withColumns({"root": F.coalesce("root", "content"), "band": F.floor(F.log(BAND, F.col("chars")))})
-    line = F.struct("content", "chars", "high", "low", "root").alias("line")
-    lines = shared.select("key", "content").join(rooted, "content").select("key", line, "band").repartition("key")
-    sizes = lines.groupBy("key", F.col("line.root").alias("root")).agg(F.count("*").alias("n"))
+    rooted = rooted.select("content", "chars", "high", "low", F.coalesce("root", "content").alias("root"))
+    rooted = write_once(spark, rooted, "grouped-lines")
+    parts = [shared.where(F.pmod("key", F.lit(PARTS)) == part).select("key", "content") for part in range(PARTS)]
+    return reduce(DataFrame.union, [write_once(spark, pairs_across(part, rooted), "line-pairs") for part in parts]).distinct()
+
+
+def band(share: float = 1) -> Column:
+    """The band of lines that have ``share`` of this line's length."""
+    return F.floor(F.log(float(BAND), F.col("chars") * share))
+
+
+def pairs_across(keys: DataFrame, rooted: DataFrame) -> DataFrame:
+    """The pairs of ``other_pairs`` for some of the keys."""
+    lines = keys.join(rooted, "content").repartition("key")
+    sizes = lines.groupBy("key", "root").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"))
     lines = lines.join(largest.where("groups > 1").drop("groups"), "key")
-    some = lines.where("line.root != largest").withColumn("band", F.explode(F.expr("array(band - 1, band, band + 1)")))
+    lines = lines.withColumn("in_largest", F.col("root") == F.col("largest")).drop("largest")
+    reach = SIMILARITY - 0.01  # a little more than needed, for the rounding of logarithms
+    some = lines.where("not in_largest").drop("in_largest")
+    some = some.withColumn("band", F.explode(F.array_distinct(F.array(band(reach), band(1 / reach)))))
     pairs = some.alias("x").join(
-        lines.alias("y"),
+        lines.withColumn("band", band()).alias("y"),
         F.expr(
-            "x.key = y.key and x.band = y.band and x.line.root != y.line.root"
-            f" and (y.line.root = y.largest or x.line.content > y.line.content) and {may_be_alike('x.line', 'y.line')}"
+            "x.key = y.key and x.band = y.band and x.root != y.root"
+            f" and (y.in_largest or x.content > y.content) and {may_be_alike('x', 'y')}"
         ),
     )
-    ends = F.greatest("x.line.content", "y.line.content").alias("a"), F.least("x.line.content", "y.line.content").alias("b")
-    return pairs.select(*ends).distinct()
+    return pairs.select(F.greatest("x.content", "y.content").alias("a"), F.least("x.content", "y.content").alias("b")).distinct()
 
 
 def linked_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
