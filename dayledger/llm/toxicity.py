@@ -64,19 +64,19 @@ class ToxicityModel:
         return 1 - clean
 
 
-def fit(documents: list[list[list[int]]], labels: list[int], known: list[str]) -> ToxicityModel:
+def fit(documents: pa.ListArray, labels: np.ndarray, known: list[str]) -> ToxicityModel:
     """Fit weights by gradient steps on the noisy-or likelihood of the labels.
 
     ``documents`` holds, for every document and sentence, the positions in ``known`` of its features.
     """
-    parts = [part for document in documents for part in document]
-    n, y = len(parts), np.array(labels, float)
+    parts = documents.flatten()
+    n, y = len(parts), labels.astype(float)
     bias, bias_speed = -5.0, 1e-8
     if not len(y) or y.min() == y.max():
         return ToxicityModel({}, bias)
-    document_of = np.repeat(np.arange(len(y)), [len(document) for document in documents])
-    sentence_of = np.repeat(np.arange(n), [len(part) for part in parts])
-    columns = np.concatenate([np.asarray(part, np.int64) for part in parts])
+    document_of = np.repeat(np.arange(len(y)), documents.value_lengths())
+    sentence_of = np.repeat(np.arange(n), parts.value_lengths())
+    columns = parts.flatten().to_numpy().astype(np.int64)
     weights, speed = np.zeros(len(known)), np.full(len(known), 1e-8)
     balance = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())) / len(y)
     for _ in range(STEPS):
@@ -119,8 +119,8 @@ def _trained(rows: DataFrame) -> ToxicityModel:
     rates = [F.sqrt(F.col(name) / (totals.get(label, 0) + 1)) for label, name in enumerate(("clean", "toxic"))]
     best = counts.orderBy(F.abs(rates[1] - rates[0]).desc(), "feature").limit(FEATURES)
     known = [row.feature for row in best.select("feature").collect()]
-    encoded = rows.mapInArrow(_encoding(known), "toxic int, parts array<array<int>>").collect()
-    return fit([row.parts for row in encoded], [row.toxic for row in encoded], known)
+    encoded = rows.mapInArrow(_encoding(known), "toxic int, parts array<array<int>>").toArrow()
+    return fit(pa.concat_arrays(encoded["parts"].chunks or [pa.array([], pa.list_(pa.list_(pa.int32())))]), encoded["toxic"].to_numpy(), known)
 
 
 def _encoding(known: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
