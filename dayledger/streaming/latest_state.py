@@ -26,10 +26,15 @@ def changed_states(events: DataFrame) -> DataFrame:
     """The latest events that a micro-batch of typed events creates or changes (update mode).
 
     ``current_timestamp`` is the same for a whole micro-batch, also when it is repeated after a stop.
+
+    Whole events are compared by sorting them.  They are dealt to the state's partitions first, so a task sorts its
+    share of the keys and not all that it read, which can be millions of events of a large file.
     """
     seen = events.where(F.col("business_date").isNotNull()).withColumn("seen", F.current_timestamp())
+    keys = {f"key_{c}": F.col(c) for c in ORDER_DAY_KEY}
+    dealt = seen.withColumns(keys).repartition(*keys)
     state = F.max_by(F.struct(*EVENT_COLUMNS, "seen"), F.struct("ingested_at", "event_id")).alias("state")
-    keyed = seen.groupBy(*(F.col(c).alias(f"key_{c}") for c in ORDER_DAY_KEY)).agg(state, F.max("seen").alias("last_seen"))
+    keyed = dealt.groupBy(*keys).agg(state, F.max("seen").alias("last_seen"))
     return keyed.where("state.seen = last_seen").select(*(f"state.{c}" for c in EVENT_COLUMNS))
 
 
