@@ -9,7 +9,9 @@ of a smaller one to compare them.  Pairs that pass are verified on the n-gram se
 Points only need comparing where they can be alike: two sets that are share one of their first
 ``(1 - similarity) * size + 1`` n-grams in any fixed order.  Each n-gram is a bucket of the sets that
 have it so early; n-grams of many documents are put last in the order, which keeps buckets small
-without leaving a pair out.  A bucket has one tree for each number of groups.
+without leaving a pair out.  Unrelated sets also meet in buckets, the more the larger the table.  So a bucket
+is first taken apart by coarse counts of a few bytes, into sets that can be alike by them.  Only what is then
+left together gets its full counts, in one tree for each number of groups.
 
 Only the connected groups are asked for, so a group of copies is not compared pair by pair.  Equal sets are
 one point.  First each point is verified against its nearest neighbour in the tree, then against the nearest
@@ -41,12 +43,16 @@ PERCENT = 85
 LEAST_GROUPS, MOST_GROUPS = 64, 4096
 PER_GROUP = 2
 COUNT = np.uint16
+#: A set's coarse counts take one byte each.  A count of ``FULL`` may stand for more and rules nothing out.
+COARSE_GROUPS, FULL = 128, 255
+#: Larger buckets are left to the trees, which do not compare all pairs of their sets.
+MOST_TAKEN_APART = 1000
 LEAF = 32
 COMMON_SHARE = 1000
 #: Pairs are compared in parts that each move about one in ``PARTS`` of all n-grams, to spare the disks.
 PARTS = 4
 FEW_SAMPLES = 500_000
-PROFILE = "doc_id long, row_key long, set_key long, n_shingles long, early array<long>, counts binary"
+PROFILE = "doc_id long, row_key long, set_key long, n_shingles long, early array<long>, counts binary, coarse binary"
 
 
 def shingles(block: Block, n: int) -> Iterator[np.ndarray]:
@@ -71,6 +77,11 @@ def folded(counts: np.ndarray, groups: int) -> np.ndarray:
     return counts if len(counts) == groups else counts.reshape(-1, groups).sum(axis=0, dtype=np.int32)
 
 
+def group_counts(grams: np.ndarray, groups: int) -> np.ndarray:
+    """How many of the n-grams fall into each group."""
+    return np.bincount((grams >> np.uint64(7)).astype(np.int64) % groups, minlength=groups)
+
+
 def common_shingles(docs: DataFrame, n: int) -> np.ndarray:
     """N-grams that about one in ``COMMON_SHARE`` documents or more have; there are at most
     ``COMMON_SHARE`` times as many as an average document has."""
@@ -104,14 +115,15 @@ def profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     at = np.minimum(np.searchsorted(common, grams), max(len(common) - 1, 0))
                     late = common[at] == grams if len(common) else np.zeros(size, bool)
                     early = np.concatenate([grams[~late], grams[late]])[: size - (percent * size + 99) // 100 + 1]
-                    groups = groups_for(size)
-                    counts = np.bincount((grams >> np.uint64(7)).astype(np.int64) % groups, minlength=groups)
+                    counts = group_counts(grams, groups_for(size)).astype(COUNT)
+                    coarse = np.minimum(group_counts(grams, COARSE_GROUPS), FULL).astype(np.uint8)
                     key = mix(mix(grams).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0]
-                    rows.append((key, size, early.view(np.int64), counts.astype(COUNT).tobytes()))
-            keys, sizes, early, counts = zip(*rows, strict=True) if rows else [[]] * 4
+                    rows.append((key, size, early.view(np.int64), counts.tobytes(), coarse.tobytes()))
+            keys, sizes, early, counts, coarse = zip(*rows, strict=True) if rows else [[]] * 5
             columns = pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(list(early), pa.list_(pa.int64()))
-            names = ["doc_id", "row_key", "set_key", "n_shingles", "early", "counts"]
-            yield pa.record_batch([batch["doc_id"], batch["row_key"], *columns, pa.array(counts, pa.binary())], names)
+            columns += pa.array(counts, pa.binary()), pa.array(coarse, pa.binary())
+            names = ["doc_id", "row_key", "set_key", "n_shingles", "early", "counts", "coarse"]
+            yield pa.record_batch([batch["doc_id"], batch["row_key"], *columns], names)
 
     return docs.select("doc_id", row_key().alias("row_key"), "text").mapInArrow(run, PROFILE)
 
@@ -121,12 +133,57 @@ def _buckets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
     for table in whole_groups(batches, "gram", 8 << 20):
         grams, sizes, keys = (table[c].to_numpy() for c in ("gram", "n_shingles", "set_key"))
         new = np.concatenate([[True], (grams[1:] != grams[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])])
-        starts = np.flatnonzero(new)
-        names = np.add.reduceat(mix(keys.view(np.uint64)), starts).view(np.int64)
-        counts = np.diff(np.append(starts, len(grams)))
-        together = np.repeat(counts > 1, counts)
-        found = np.unique(np.stack([np.repeat(names, counts)[together], keys[together]]), axis=1)
-        yield pa.record_batch([pa.array(found[0]), pa.array(found[1])], ["bucket", "set_key"])
+        yield named_buckets(np.cumsum(new), keys)
+
+
+def may_be_near(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with the coarse counts ``a`` and ``b``, and ``sizes`` n-grams in both together, can be alike."""
+    least = np.minimum(a, b)
+    return ((100 + percent) * least.sum(axis=-1, dtype=np.int64) >= percent * sizes) | (least == FULL).any(axis=-1)
+
+
+def parts_of_bucket(coarse: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """A number for every set of a bucket, the same for all that are connected by pairs that can be alike."""
+    part, left, found = np.full(len(coarse), -1), np.arange(len(coarse)), 0
+    while len(left):
+        waiting, left = [left[0]], left[1:]
+        part[waiting[0]] = found
+        while waiting and len(left):
+            i = waiting.pop()
+            near = may_be_near(coarse[i], coarse[left], sizes[i] + sizes[left], percent)
+            part[left[near]] = found
+            waiting += left[near].tolist()
+            left = left[~near]
+        found += 1
+    return part
+
+
+def _taken_apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Buckets without the sets that cannot be alike any other one in them."""
+    for table in whole_groups(batches, "bucket", 4 << 20):
+        buckets, keys, sizes = (table[c].to_numpy() for c in ("bucket", "set_key", "n_shingles"))
+        coarse = np.frombuffer(b"".join(table["coarse"].to_pylist()), np.uint8).reshape(-1, COARSE_GROUPS)
+        edges = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1], [True]]))
+        counts = np.diff(edges)
+        part = np.repeat(edges[:-1], counts)
+        twos = edges[:-1][counts == 2]
+        apart = twos[~may_be_near(coarse[twos], coarse[twos + 1], sizes[twos] + sizes[twos + 1], percent)]
+        part[apart + 1] += 1
+        for low, count in zip(edges[:-1].tolist(), counts.tolist(), strict=True):
+            if 2 < count <= MOST_TAKEN_APART:
+                part[low : low + count] += parts_of_bucket(coarse[low : low + count], sizes[low : low + count], percent)
+        order = np.argsort(part, kind="stable")
+        yield named_buckets(part[order], keys[order])
+
+
+def named_buckets(numbers: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """``bucket`` and ``set_key`` of sets in the order of their bucket's number; a set alone in its bucket goes."""
+    starts = np.flatnonzero(np.concatenate([[True], numbers[1:] != numbers[:-1]]))
+    names = np.add.reduceat(mix(keys.view(np.uint64)), starts).view(np.int64)
+    counts = np.diff(np.append(starts, len(keys)))
+    together = np.repeat(counts > 1, counts)
+    found = np.unique(np.stack([np.repeat(names, counts)[together], keys[together]]), axis=1)
+    return pa.record_batch([pa.array(found[0]), pa.array(found[1])], ["bucket", "set_key"])
 
 
 class CountTree:
@@ -304,6 +361,10 @@ def linked_sets(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> Da
     early = early.repartition("gram").sortWithinPartitions("gram", "n_shingles")
     buckets = early.mapInArrow(partial(_buckets, percent=percent), "bucket long, set_key long").distinct()
     buckets = write_once(spark, buckets, "ngram-buckets")
+    coarse = buckets.join(classes.select("set_key", "n_shingles", "coarse"), "set_key")
+    coarse = coarse.repartition("bucket").sortWithinPartitions("bucket", "set_key").select("bucket", "set_key", "n_shingles", "coarse")
+    buckets = coarse.mapInArrow(partial(_taken_apart, percent=percent), "bucket long, set_key long").distinct()
+    buckets = write_once(spark, buckets, "ngram-buckets")
 
     tested = links = roots = None
     for every in (False, False, True):
@@ -334,7 +395,7 @@ def grouped(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFram
 def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     known = write_once(docs.sparkSession, profiles(docs, n, percent), "ngram-profiles")
     classes = known.where("n_shingles > 0").groupBy("set_key").agg(
-        *(F.first(c).alias(c) for c in ("row_key", "n_shingles", "early", "counts")), F.min("doc_id").alias("least_id")
+        *(F.first(c).alias(c) for c in ("row_key", "n_shingles", "early", "counts", "coarse")), F.min("doc_id").alias("least_id")
     )
     classes = write_once(docs.sparkSession, classes, "ngram-classes")
     roots = linked_sets(docs, classes, n, percent)
