@@ -2,7 +2,8 @@
 
 Lines are compared by their letters and digits in lower case, with single spaces between words; lines
 without any are compared as they stand.  Each distinct line gets a 128-bit SimHash of sixteen blocks.  A word
-votes in one block only, picked by its hash, and with as many votes as it has characters.  So a changed word
+votes in one block only, picked by its hash, and with as many votes as it has characters.  It votes once, however
+often the line has it; else the common words of a language would make long unrelated lines look alike.  So a changed word
 disturbs two blocks at most and leaves the other blocks bit for bit as they are.  By the pigeonhole principle
 the changes of a near copy leave a run of neighbouring blocks alone.  Each block that has words starts a key:
 it and the blocks after it, until they hold ``KEY_CHARS`` characters of words.  Short lines thus need more
@@ -10,7 +11,7 @@ blocks to agree than long ones, which keeps unrelated lines that share a common
 ``FEW_WORDS`` words may have no block to spare; they also have a key for all words but one, in turn.
 
 Lines that share a key and have similar SimHashes are linked when their edit distance is at most a fifth of the
-longer line.  Of every connected group of lines the first occurrence stays, in the order of document id and line
+longer line.  Short lines bring their text to where the pairs are formed, so their unrelated pairs end there.  Of every connected group of lines the first occurrence stays, in the order of document id and line
 number.  Each line is first compared with the first line of its keys, which joins most copies.  Then all lines of
 a key that are still in different groups are compared.
 
@@ -22,6 +23,7 @@ their names.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,11 +39,13 @@ LEAST_BLOCKS = 3
 #: Two or three words; 14 leave half of the unrelated pairs but miss more of the lines of five or six words.
 KEY_CHARS = 10
 FEW_WORDS = 8
-#: What a lane of 16 bits can hold below its guard bit.  In longer lines each different word has one vote, and from
+#: What a lane of 16 bits can hold below its guard bit.  In longer lines each word has one vote, and from
 #: ``HUGE_LINE`` characters on an even share of the words votes, picked by their hashes.
 GUARD_BIT = 14
 LANE_ROOM = (1 << GUARD_BIT) - 1
 HUGE_LINE = 1 << 19
+#: Lines up to this length take their text along to where pairs are formed.  Most unrelated pairs are of such lines.
+SHORT_LINE = 128
 #: Of 128 bits.  Of alike lines 99 in 100 differ in fewer, and of unrelated ones with a common key one in 20.
 MAX_DISTANCE = 28
 PIECE_CHARS = 8, 4
@@ -50,6 +54,8 @@ SYMBOLS = 0xD800
 BAND = 3
 #: The keys are gone through in so many parts, to spare the disks.
 PARTS = 4
+#: So many lines can be sent to every executor.
+FEW_LINES = 500_000
 LAST_ID = (1 << 63) - 1
 #: A product with SPREAD moves bit i of a four-bit number to bit 16 * i, where ONE_PER_LANE keeps it.
 SPREAD = 1 | 1 << 15 | 1 << 30 | 1 << 45
@@ -114,15 +120,16 @@ def filled_blocks() -> Column:
 
 
 def fingerprinted(lines: DataFrame) -> DataFrame:
-    """``row_key, rank, line_no, content, chars, others, high, low, filled``: the lines without their text.
+    """``row_key, rank, line_no, content, chars, others, short, high, low, filled``: the lines without their text.
 
-    ``others`` has a hash of all other words for each word of a line of few words.
+    ``others`` has a hash of all other words for each word of a line of few words, and ``short`` the text of a short line.
     """
-    keys = "row_key", "rank", "line_no", "content", "chars", "others"
+    keys = "row_key", "rank", "line_no", "content", "chars", "others", "short"
     hashed = lines.withColumns({"content": F.xxhash64("line"), "chars": F.length("line"), "words": F.split("line", " ")})
     others = F.expr("transform(words, word -> aggregate(words, xxhash64(word), (rest, other) -> rest ^ xxhash64(other)))")
     hashed = hashed.withColumn("others", F.when(F.size("words").between(2, FEW_WORDS), others))
-    words = hashed.select(*keys, F.explode(F.when(F.col("chars") > LANE_ROOM, F.array_distinct("words")).otherwise(F.col("words"))).alias("word"))
+    hashed = hashed.withColumn("short", F.when(F.col("chars") <= SHORT_LINE, F.col("line")))
+    words = hashed.select(*keys, F.explode(F.array_distinct("words")).alias("word"))
     picked = F.expr(f"pmod(shiftrightunsigned(xxhash64(word), 32), 1 + chars div {HUGE_LINE}) = 0").cast("long")
     votes_of_word = F.when(F.col("chars") > LANE_ROOM, picked).otherwise(F.length("word").cast("long"))
     words = words.select(*keys, F.xxhash64("word").alias("hash"), votes_of_word.alias("chars_of_word"))
@@ -163,26 +170,34 @@ def may_be_alike(a: str, b: str) -> str:
     )
 
 
+def alike_if_short(a: str, b: str) -> str:
+    """``may_be_alike``, and for two short lines whether they are alike by their text."""
+    within = f"levenshtein({a}.short, {b}.short, {room(left=f'{a}.short', right=f'{b}.short')}) >= 0"
+    return f"{may_be_alike(a, b)} and coalesce({within}, true)"
+
+
 def first_pairs(contents: DataFrame, shared: DataFrame) -> DataFrame:
     """Pairs ``a`` > ``b`` of each distinct line with the first one of its keys."""
     pairs = shared.where("content != first").select(F.col("content").alias("a"), F.col("first").alias("b")).distinct()
-    line = F.struct("chars", "high", "low")
+    line = F.struct("chars", "high", "low", "short")
     lines = contents.select(F.col("content").alias("a"), line.alias("x")), contents.select(F.col("content").alias("b"), line.alias("y"))
-    return pairs.join(lines[0], "a").join(lines[1], "b").where(may_be_alike("x", "y")).select("a", "b")
+    return pairs.join(lines[0], "a").join(lines[1], "b").where(alike_if_short("x", "y")).select("a", "b")
 
 
-def other_pairs(contents: DataFrame, shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs ``a`` > ``b`` of all lines that share a key and are in different groups.
+def other_pairs(
+    contents: DataFrame, shared: DataFrame, roots: DataFrame, near: Callable[[str, str], str] = may_be_alike
+) -> DataFrame:
+    """Pairs ``a`` > ``b`` of all lines that share a key, are in different groups and pass ``near``.
 
     The largest group of a key is only compared with the others, so a group of very many copies is not
     gone through pair by pair.
     """
     spark = contents.sparkSession
     rooted = contents.join(roots.withColumnRenamed("node", "content"), "content", "left")
-    rooted = rooted.select("content", "chars", "high", "low", F.coalesce("root", "content").alias("root"))
+    rooted = rooted.withColumn("root", F.coalesce("root", "content")).drop("filled", "others", "sample")
     rooted = write_once(spark, rooted, "grouped-lines")
     parts = [shared.where(F.pmod("key", F.lit(PARTS)) == part).select("key", "content") for part in range(PARTS)]
-    return reduce(DataFrame.union, [write_once(spark, pairs_across(part, rooted), "line-pairs") for part in parts]).distinct()
+    return reduce(DataFrame.union, [write_once(spark, pairs_across(part, rooted, near), "line-pairs") for part in parts]).distinct()
 
 
 def band(share: float = 1) -> Column:
@@ -190,7 +205,7 @@ def band(share: float = 1) -> Column:
     return F.floor(F.log(float(BAND), F.col("chars") * share))
 
 
-def pairs_across(keys: DataFrame, rooted: DataFrame) -> DataFrame:
+def pairs_across(keys: DataFrame, rooted: DataFrame, near: Callable[[str, str], str]) -> DataFrame:
     """The pairs of ``other_pairs`` for some of the keys."""
     lines = keys.join(rooted, "content").repartition("key")
     sizes = lines.groupBy("key", "root").agg(F.count("*").alias("n"))
@@ -204,7 +219,7 @@ def pairs_across(keys: DataFrame, rooted: DataFrame) -> DataFrame:
         lines.withColumn("band", band()).alias("y"),
         F.expr(
             "x.key = y.key and x.band = y.band and x.root != y.root"
-            f" and (y.in_largest or x.content > y.content) and {may_be_alike('x', 'y')}"
+            f" and (y.in_largest or x.content > y.content) and {near('x', 'y')}"
         ),
     )
     return pairs.select(F.greatest("x.content", "y.content").alias("a"), F.least("x.content", "y.content").alias("b")).distinct()
@@ -213,13 +228,13 @@ def pairs_across(keys: DataFrame, rooted: DataFrame) -> DataFrame:
 def linked_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``node`` and ``root`` of the groups of distinct lines within the edit distance of one another."""
     spark = docs.sparkSession
-    firsts = [F.first(c).alias(c) for c in ("chars", "high", "low", "filled", "others")]
+    firsts = [F.first(c).alias(c) for c in ("chars", "high", "low", "filled", "others", "short")]
     contents = lines.groupBy("content").agg(*firsts, F.min(F.struct("row_key", "line_no")).alias("sample"))
     contents = write_once(spark, contents, "distinct-lines")
     shared = write_once(spark, shared_keys(contents), "shared-keys")
     tested = write_once(spark, first_pairs(contents, shared), "line-pairs")
     links = settled(spark, "line-links", partial(alike_pairs, docs, contents, tested))
-    others = other_pairs(contents, shared, connected(links)).join(tested, ["a", "b"], "left_anti")
+    others = other_pairs(contents, shared, connected(links), alike_if_short).join(tested, ["a", "b"], "left_anti")
     others = write_once(spark, others, "line-pairs")
     return connected(links.union(settled(spark, "line-links", partial(alike_pairs, docs, contents, others))))
 
@@ -228,7 +243,10 @@ def alike_pairs(docs: DataFrame, contents: DataFrame, pairs: DataFrame) -> DataF
     """Those of ``pairs`` whose lines are alike, compared by their text."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(contents, "content")
     wanted = wanted.groupBy("sample.row_key").agg(F.collect_list(F.struct("content", "sample.line_no")).alias("wanted"))
-    texts = docs.select(row_key().alias("row_key"), "text").join(wanted.hint("shuffle_hash"), "row_key")
+    wanted = write_once(docs.sparkSession, wanted, "wanted-lines")
+    # a few wanted lines go to the texts, so that the texts are not moved
+    way = "broadcast" if (wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0) <= FEW_LINES else "shuffle_hash"
+    texts = docs.select(row_key().alias("row_key"), "text").join(wanted.hint(way), "row_key")
     texts = texts.select(F.split("text", "\n").alias("lines"), "wanted")
     texts = texts.select(F.explode(F.expr("transform(wanted, w -> struct(w.content, lines[w.line_no] as line))")).alias("found"))
     texts = texts.select("found.content", normalised("found.line").alias("line")).dropDuplicates(["content"])
@@ -246,9 +264,9 @@ def alike() -> str:
     return f"{' or '.join(map(near_in_pieces, PIECE_CHARS))} or levenshtein(left, right, {room()}) >= 0"
 
 
-def room(chars: int = 1) -> str:
+def room(chars: int = 1, left: str = "left", right: str = "right") -> str:
     """The largest edit distance of alike lines, in units of ``chars`` characters."""
-    return f"cast(floor({1 - SIMILARITY:.3f}D * greatest(length(left), length(right)) / {chars}) as int)"
+    return f"cast(floor({1 - SIMILARITY:.3f}D * greatest(length({left}), length({right})) / {chars}) as int)"
 
 
 def near_in_pieces(chars: int) -> str:

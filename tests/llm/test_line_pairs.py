@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from dayledger.llm import line_dedup
 
 
@@ -24,3 +26,28 @@ def test_all_lines_of_a_key_near_in_length_are_compared_across_groups(spark):
         and 5 * min(chars[a], chars[b]) >= 4 * max(chars[a], chars[b])
     }
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def fingerprints(spark, lines: list[str]):
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    return line_dedup.fingerprinted(line_dedup.lines_of(docs)).localCheckpoint()
+
+
+def test_long_lines_with_the_same_common_words_are_told_apart_by_their_fingerprints(spark):
+    pick = random.Random(5)
+    common = ["the", "of", "and", "that", "with", "which", "from", "have", "this", "there", "would", "about", "their", "people"]
+    lines = [" ".join(pick.choices([*common, ""], k=300)) + " " + " ".join(f"{pick.random():.8f}"[2:] for _ in range(60)) for _ in range(40)]
+    found = fingerprints(spark, lines)
+    pairs = found.alias("x").join(found.alias("y"), F.expr(f"x.content > y.content and {line_dedup.may_be_alike('x', 'y')}"))
+    assert pairs.count() <= 10
+
+
+def test_short_lines_with_a_common_key_are_only_paired_when_alike(spark):
+    lines = ["one common beginning alpha", "one common beginning alphas", "one common beginning gamma", "other words here entirely"]
+    contents = fingerprints(spark, lines)
+    first = contents.agg(F.min("content")).first()[0]
+    shared = contents.select(F.lit(1).alias("key"), "content", F.lit(first).alias("first"))
+    texts = {row.content: row.short for row in contents.collect()}
+    near = line_dedup.other_pairs(contents, shared, spark.createDataFrame([], "node long, root long"), line_dedup.alike_if_short)
+    found = {frozenset((texts[a], texts[b])) for a, b in near.collect()}
+    assert frozenset(lines[:2]) in found and not any(lines[3] in pair for pair in found)
