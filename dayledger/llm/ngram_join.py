@@ -48,7 +48,8 @@ COARSE_GROUPS, FULL = 128, 255
 #: Larger buckets are left to the trees, which do not compare all pairs of their sets.
 MOST_TAKEN_APART = 1000
 LEAF = 32
-COMMON_SHARE = 1000
+#: N-grams of fewer documents than one in so many may fill a bucket, so buckets stay small in large tables too.
+COMMON_SHARE = 10_000
 #: Pairs are compared in parts that each move about one in ``PARTS`` of all n-grams, to spare the disks.
 PARTS = 4
 FEW_SAMPLES = 500_000
@@ -99,7 +100,7 @@ def common_shingles(docs: DataFrame, n: int) -> np.ndarray:
 
     counts = docs.select("text").mapInArrow(run, "gram long, documents long").groupBy("gram").agg(F.sum("documents").alias("n"))
     least = max(10, docs.count() // COMMON_SHARE)
-    return np.sort(np.array([row.gram for row in counts.where(F.col("n") >= least).collect()], np.int64).view(np.uint64))
+    return np.sort(counts.where(F.col("n") >= least).select("gram").toArrow()["gram"].to_numpy().view(np.uint64))
 
 
 def profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:

@@ -34,3 +34,9 @@ def test_only_sets_that_can_be_alike_stay_together(size):
 def test_very_large_sets_are_left_to_the_full_counts():
     one, other = np.random.default_rng(0).integers(0, 1 << 63, (2, 60_000), dtype=np.uint64)
     assert taken_apart([one, other], [1, 1]) == [[0, 1]]
+
+
+def test_an_ngram_of_one_in_a_thousand_documents_counts_as_common(spark):
+    rows = [(i, "the same four words" if i < 11 else f"made up text {i}") for i in range(12_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert len(ngram_join.common_shingles(docs, 4)) == 1
