@@ -11,7 +11,7 @@ blocks to agree than long ones, which keeps unrelated lines that share a common
 ``FEW_WORDS`` words may have no block to spare; they also have a key for all words but one, in turn.
 
 Lines that share a key and have similar SimHashes are linked when their edit distance is at most a fifth of the
-longer line.  Short lines bring their text to where the pairs are formed, so their unrelated pairs end there.  Of every connected group of lines the first occurrence stays, in the order of document id and line
+longer line.  Pairs of short lines are compared by the texts kept with their fingerprints.  Of every connected group of lines the first occurrence stays, in the order of document id and line
 number.  Each line is first compared with the first line of its keys, which joins most copies.  Then all lines of
 a key that are still in different groups are compared.
 
@@ -44,15 +44,13 @@ FEW_WORDS = 8
 GUARD_BIT = 14
 LANE_ROOM = (1 << GUARD_BIT) - 1
 HUGE_LINE = 1 << 19
-#: Lines up to this length take their text along to where pairs are formed.  Most unrelated pairs are of such lines.
+#: Lines up to this length keep their text beside the fingerprint.  Most unrelated pairs are of such lines.
 SHORT_LINE = 128
 #: Of 128 bits.  Of alike lines 99 in 100 differ in fewer, and of unrelated ones with a common key one in 20.
 MAX_DISTANCE = 28
 PIECE_CHARS = 8, 4
 SYMBOLS = 0xD800
-#: The growth in length from one band to the next; alike lines are in the same or neighbouring bands.
-BAND = 3
-#: The keys are gone through in so many parts, to spare the disks.
+#: The keys are formed and gone through in so many parts, to spare the disks.
 PARTS = 4
 #: So many lines can be sent to every executor.
 FEW_LINES = 500_000
@@ -76,17 +74,20 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line", normalised("line"))
 
 
+def votes_of_bits(half: int) -> Column:
+    """The votes of a word for four bits of its block, one in each 16 bits."""
+    bits = F.shiftright("hash", 8 + 4 * half).bitwiseAND(15)
+    return (bits * F.lit(SPREAD)).bitwiseAND(ONE_PER_LANE) * F.col("chars_of_word")
+
+
 def block_votes(block: int, half: int) -> Column:
     """Votes for four bits of a block, one in each 16 bits of the sum."""
-    bits = F.shiftright("hash", 8 + 4 * half).bitwiseAND(15)
-    votes = (bits * F.lit(SPREAD)).bitwiseAND(ONE_PER_LANE) * F.col("chars_of_word")
-    return F.coalesce(F.sum(F.when(F.col("block") == block, votes).otherwise(0)), F.lit(0))
+    return F.coalesce(F.sum(F.when(F.col("block") == block, F.col(f"votes_{half}")).otherwise(0)), F.lit(0))
 
 
 def block_sizes(quarter: int) -> Column:
     """The characters of the words in four of the blocks, one in each 16 bits of the sum."""
-    size = F.expr("shiftleft(chars_of_word, cast(16 * (block & 3) as int))")
-    return F.coalesce(F.sum(F.when(F.shiftright("block", 2) == quarter, size).otherwise(0)), F.lit(0))
+    return F.coalesce(F.sum(F.when(F.shiftright("block", 2) == quarter, F.col("size")).otherwise(0)), F.lit(0))
 
 
 def lane(column: str, i: int) -> Column:
@@ -133,7 +134,10 @@ def fingerprinted(lines: DataFrame) -> DataFrame:
     picked = F.expr(f"pmod(shiftrightunsigned(xxhash64(word), 32), 1 + chars div {HUGE_LINE}) = 0").cast("long")
     votes_of_word = F.when(F.col("chars") > LANE_ROOM, picked).otherwise(F.length("word").cast("long"))
     words = words.select(*keys, F.xxhash64("word").alias("hash"), votes_of_word.alias("chars_of_word"))
-    words = words.withColumn("block", F.col("hash").bitwiseAND(BLOCKS - 1))
+    block = F.col("hash").bitwiseAND(BLOCKS - 1)
+    size = F.expr("shiftleft(chars_of_word, cast(16 * (hash & 3) as int))")
+    # worked out once for each word, not in each of the sums
+    words = words.select(*keys, block.alias("block"), size.alias("size"), *(votes_of_bits(half).alias(f"votes_{half}") for half in range(2)))
     votes = [block_votes(b, half).alias(f"votes_{b}_{half}") for b in range(BLOCKS) for half in range(2)]
     sizes = [block_sizes(quarter).alias(f"sizes_{quarter}") for quarter in range(BLOCKS // 4)]
     sums = words.groupBy(*keys).agg(*votes, *sizes)
@@ -142,24 +146,45 @@ def fingerprinted(lines: DataFrame) -> DataFrame:
     return bits.select(*keys, fingerprint(0).alias("high"), fingerprint(1).alias("low"), "filled")
 
 
-def keyed(contents: DataFrame) -> DataFrame:
-    """``key`` and ``content``: the runs of blocks of each distinct line, and all words but one of a short line."""
-    digits = F.concat(*(F.lpad(F.hex(half), 16, "0") for half in ("high", "low", "high", "low")))
-    starts = contents.select("content", "filled", digits.alias("digits"), F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("start"))
+def keyed(contents: DataFrame, part: int) -> DataFrame:
+    """``key``, ``content``, ``chars``, ``high`` and ``low`` for the keys that start in one part of the blocks.
+
+    The last part also has the keys of short lines: all words but one.
+    """
+    line = "content", "chars", "high", "low"
+    first, last = BLOCKS * part // PARTS, BLOCKS * (part + 1) // PARTS - 1
+    starts = contents.select(*line, "filled", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("start"))
     turned = F.expr("shiftrightunsigned(filled, 4 * start) | shiftleft(filled, 64 - 4 * start)")
     runs = starts.withColumn("turned", turned).where("turned & 15 > 0")
     held = [F.shiftrightunsigned("turned", 4 * i).bitwiseAND(15) for i in range(BLOCKS)]
     short = [(reduce(Column.__add__, held[:n]) < KEY_CHARS).cast("int") for n in range(LEAST_BLOCKS, BLOCKS)]
     runs = runs.withColumn("n_blocks", LEAST_BLOCKS + reduce(Column.__add__, short))
-    runs = runs.select(F.expr("xxhash64(start, substring(digits, 2 * start + 1, 2 * n_blocks))").alias("key"), "content")
-    return runs.union(contents.select(F.explode(F.array_distinct("others")).alias("key"), "content"))
+    digits = F.concat(*(F.lpad(F.hex(half), 16, "0") for half in ("high", "low", "high", "low")))
+    runs = runs.withColumn("digits", digits)
+    runs = runs.select(F.expr("xxhash64(start, substring(digits, 2 * start + 1, 2 * n_blocks))").alias("key"), *line)
+    if part < PARTS - 1:
+        return runs
+    return runs.union(contents.select(F.explode(F.array_distinct("others")).alias("key"), *line))
 
 
 def shared_keys(contents: DataFrame) -> DataFrame:
-    """``key``, ``content`` and the key's ``first`` content, for keys that several distinct lines have."""
-    keys = keyed(contents).repartition("key")
-    firsts = keys.groupBy("key").agg(F.min("content").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return keys.join(firsts.drop("n").hint("shuffle_hash"), "key")
+    """``key``, ``content``, the key's ``first`` content, and whether the two ``may_be_alike`` as ``near``.
+
+    Only keys that several distinct lines have are listed.  Of keys with two lines, only near ones are: the others have no pair left.
+    """
+    spark = contents.sparkSession
+    return reduce(DataFrame.union, [write_once(spark, shared_part(keyed(contents, part)), "shared-keys") for part in range(PARTS)])
+
+
+def shared_part(keys: DataFrame) -> DataFrame:
+    """The rows of ``shared_keys`` for some of the keys."""
+    keys = keys.repartition("key")
+    line = [F.min_by(c, "content").alias(f"first_{c}") for c in ("chars", "high", "low")]
+    firsts = keys.groupBy("key").agg(F.min("content").alias("first"), F.count("*").alias("n"), *line).where("n > 1")
+    first = F.struct(*(F.col(f"first_{c}").alias(c) for c in ("chars", "high", "low"))).alias("y")
+    joined = keys.join(firsts.hint("shuffle_hash"), "key").select("key", "content", "first", "n", F.struct("chars", "high", "low").alias("x"), first)
+    near = F.expr(f"content != first and {may_be_alike('x', 'y')}")
+    return joined.select("key", "content", "first", "n", near.alias("near")).where("n > 2 or near").drop("n")
 
 
 def may_be_alike(a: str, b: str) -> str:
@@ -176,12 +201,20 @@ def alike_if_short(a: str, b: str) -> str:
     return f"{may_be_alike(a, b)} and coalesce({within}, true)"
 
 
-def first_pairs(contents: DataFrame, shared: DataFrame) -> DataFrame:
-    """Pairs ``a`` > ``b`` of each distinct line with the first one of its keys."""
-    pairs = shared.where("content != first").select(F.col("content").alias("a"), F.col("first").alias("b")).distinct()
-    line = F.struct("chars", "high", "low", "short")
-    lines = contents.select(F.col("content").alias("a"), line.alias("x")), contents.select(F.col("content").alias("b"), line.alias("y"))
-    return pairs.join(lines[0], "a").join(lines[1], "b").where(alike_if_short("x", "y")).select("a", "b")
+def first_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs ``a`` > ``b`` of each distinct line with the first one of its keys, where they may be alike."""
+    return shared.where("near").select(F.col("content").alias("a"), F.col("first").alias("b")).distinct()
+
+
+def told_by_short_text(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` without those of two short lines that are not alike; ``alike`` is true for those that are, else null."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
+    line = F.struct("chars", "high", "low", "short").alias("line")
+    short = lines.where("short is not null").select("content", line).join(wanted, "content", "left_semi")
+    short = write_once(lines.sparkSession, short.dropDuplicates(["content"]), "short-lines")
+    both = pairs.join(short.toDF("a", "x"), "a", "left").join(short.toDF("b", "y"), "b", "left")
+    both = both.select("a", "b", F.expr(alike_if_short("x", "y")).alias("alike"))
+    return write_once(lines.sparkSession, both.where("coalesce(alike, true)"), "line-pairs")
 
 
 def other_pairs(
@@ -194,17 +227,12 @@ def other_pairs(
     """
     spark = contents.sparkSession
     rooted = contents.join(roots.withColumnRenamed("node", "content"), "content", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "content")).drop("filled", "others", "sample")
+    rooted = rooted.withColumn("root", F.coalesce("root", "content")).drop("filled", "others", "row_key", "line_no")
     rooted = write_once(spark, rooted, "grouped-lines")
     parts = [shared.where(F.pmod("key", F.lit(PARTS)) == part).select("key", "content") for part in range(PARTS)]
     return reduce(DataFrame.union, [write_once(spark, pairs_across(part, rooted, near), "line-pairs") for part in parts]).distinct()
 
 
-def band(share: float = 1) -> Column:
-    """The band of lines that have ``share`` of this line's length."""
-    return F.floor(F.log(float(BAND), F.col("chars") * share))
-
-
 def pairs_across(keys: DataFrame, rooted: DataFrame, near: Callable[[str, str], str]) -> DataFrame:
     """The pairs of ``other_pairs`` for some of the keys."""
     lines = keys.join(rooted, "content").repartition("key")
@@ -212,15 +240,9 @@ def pairs_across(keys: DataFrame, rooted: DataFrame, near: Callable[[str, str],
     largest = sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"))
     lines = lines.join(largest.where("groups > 1").drop("groups"), "key")
     lines = lines.withColumn("in_largest", F.col("root") == F.col("largest")).drop("largest")
-    reach = SIMILARITY - 0.01  # a little more than needed, for the rounding of logarithms
-    some = lines.where("not in_largest").drop("in_largest")
-    some = some.withColumn("band", F.explode(F.array_distinct(F.array(band(reach), band(1 / reach)))))
-    pairs = some.alias("x").join(
-        lines.withColumn("band", band()).alias("y"),
-        F.expr(
-            "x.key = y.key and x.band = y.band and x.root != y.root"
-            f" and (y.in_largest or x.content > y.content) and {near('x', 'y')}"
-        ),
+    pairs = lines.where("not in_largest").alias("x").join(
+        lines.alias("y"),
+        F.expr(f"x.key = y.key and x.root != y.root and (y.in_largest or x.content > y.content) and {near('x', 'y')}"),
     )
     return pairs.select(F.greatest("x.content", "y.content").alias("a"), F.least("x.content", "y.content").alias("b")).distinct()
 
@@ -228,21 +250,21 @@ def pairs_across(keys: DataFrame, rooted: DataFrame, near: Callable[[str, str],
 def linked_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``node`` and ``root`` of the groups of distinct lines within the edit distance of one another."""
     spark = docs.sparkSession
-    firsts = [F.first(c).alias(c) for c in ("chars", "high", "low", "filled", "others", "short")]
-    contents = lines.groupBy("content").agg(*firsts, F.min(F.struct("row_key", "line_no")).alias("sample"))
-    contents = write_once(spark, contents, "distinct-lines")
-    shared = write_once(spark, shared_keys(contents), "shared-keys")
-    tested = write_once(spark, first_pairs(contents, shared), "line-pairs")
-    links = settled(spark, "line-links", partial(alike_pairs, docs, contents, tested))
-    others = other_pairs(contents, shared, connected(links), alike_if_short).join(tested, ["a", "b"], "left_anti")
-    others = write_once(spark, others, "line-pairs")
-    return connected(links.union(settled(spark, "line-links", partial(alike_pairs, docs, contents, others))))
-
-
-def alike_pairs(docs: DataFrame, contents: DataFrame, pairs: DataFrame) -> DataFrame:
+    same = [F.first(c).alias(c) for c in ("chars", "high", "low", "filled", "others")]
+    contents = lines.groupBy("content").agg(*same, F.min(F.struct("row_key", "line_no")).alias("sample"))
+    contents = write_once(spark, contents.select("*", "sample.*").drop("sample"), "distinct-lines")
+    shared = shared_keys(contents)
+    links = settled(spark, "line-links", partial(alike_pairs, docs, contents, lines, first_pairs(shared)))
+    others = other_pairs(contents, shared, connected(links)).join(first_pairs(shared), ["a", "b"], "left_anti")
+    return connected(links.union(settled(spark, "line-links", partial(alike_pairs, docs, contents, lines, others))))
+
+
+def alike_pairs(docs: DataFrame, contents: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` whose lines are alike, compared by their text."""
+    told = told_by_short_text(lines, write_once(docs.sparkSession, pairs, "line-pairs"))
+    pairs = told.where("alike is null").drop("alike")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(contents, "content")
-    wanted = wanted.groupBy("sample.row_key").agg(F.collect_list(F.struct("content", "sample.line_no")).alias("wanted"))
+    wanted = wanted.groupBy("row_key").agg(F.collect_list(F.struct("content", "line_no")).alias("wanted"))
     wanted = write_once(docs.sparkSession, wanted, "wanted-lines")
     # a few wanted lines go to the texts, so that the texts are not moved
     way = "broadcast" if (wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0) <= FEW_LINES else "shuffle_hash"
@@ -252,16 +274,16 @@ def alike_pairs(docs: DataFrame, contents: DataFrame, pairs: DataFrame) -> DataF
     texts = texts.select("found.content", normalised("found.line").alias("line")).dropDuplicates(["content"])
     texts = write_once(docs.sparkSession, texts, "line-texts")
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    return both.where(alike()).select("a", "b")
+    return both.where(alike()).select("a", "b").union(told.where("alike").select("a", "b"))
 
 
 def alike() -> str:
     """Whether ``left`` and ``right`` are within the edit distance.
 
-    Most pairs within it are settled by the much shorter sequences of their word pieces; only the others are
-    compared character by character.
+    Most pairs within it are settled word by word or by the much shorter sequences of their word pieces; only the
+    others are compared character by character.
     """
-    return f"{' or '.join(map(near_in_pieces, PIECE_CHARS))} or levenshtein(left, right, {room()}) >= 0"
+    return f"{near_word_by_word()} or {' or '.join(map(near_in_pieces, PIECE_CHARS))} or levenshtein(left, right, {room()}) >= 0"
 
 
 def room(chars: int = 1, left: str = "left", right: str = "right") -> str:
@@ -269,6 +291,17 @@ def room(chars: int = 1, left: str = "left", right: str = "right") -> str:
     return f"cast(floor({1 - SIMILARITY:.3f}D * greatest(length({left}), length({right})) / {chars}) as int)"
 
 
+def near_word_by_word() -> str:
+    """Whether few enough characters are in words that differ from the word at the same place in the other line.
+
+    Replacing a word takes at most as many changes as the longer one has characters, and a word that the other line
+    lacks also takes its space along.  So lines that pass are within the edit distance.
+    """
+    lacking = "if(a is null or b is null, 1, 0)"
+    changes = f"zip_with(split(left, ' '), split(right, ' '), (a, b) -> if(a <=> b, 0, greatest(length(a), length(b)) + {lacking}))"
+    return f"aggregate({changes}, 0, (sum, n) -> sum + n) <= {room()}"
+
+
 def near_in_pieces(chars: int) -> str:
     """Whether few enough pieces of at most ``chars`` characters need to change.
 

@@ -51,3 +51,19 @@ def test_short_lines_with_a_common_key_are_only_paired_when_alike(spark):
     near = line_dedup.other_pairs(contents, shared, spark.createDataFrame([], "node long, root long"), line_dedup.alike_if_short)
     found = {frozenset((texts[a], texts[b])) for a, b in near.collect()}
     assert frozenset(lines[:2]) in found and not any(lines[3] in pair for pair in found)
+
+
+def test_keys_of_two_lines_far_apart_are_not_kept(spark):
+    keys = [(1, 10, 50, 0, 0), (1, 11, 50, -1, -1), (2, 10, 50, 0, 0), (2, 12, 50, 1, 0), (3, 10, 50, 0, 0)]
+    keys += [(4, 10, 50, 0, 0), (4, 11, 50, -1, -1), (4, 13, 50, -1, -2)]
+    found = line_dedup.shared_part(spark.createDataFrame(keys, "key long, content long, chars int, high long, low long"))
+    expected = [(2, 12, 10, True), (4, 10, 10, False), (4, 11, 10, False), (4, 13, 10, False)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_lines_that_pass_word_by_word_are_within_the_edit_distance(spark):
+    pairs = [("aaaa bbbb cccc dddd eeee", "aaaa bbbb xxxx dddd eeee", True), ("aaaa bbbb cccc dddd", "aaaa bbbb cccc", False)]
+    pairs += [("aaaa bbbb cccc dddd eeee", "aaaa bbbb cccc dddd", False)]
+    pairs += [("aaaa bbbb cccc dddd eee", "aaaa bbbb cccc dddd", True)]
+    frame = spark.createDataFrame(pairs, "left string, right string, near boolean")
+    assert frame.where(f"near != ({line_dedup.near_word_by_word()})").count() == 0
